@@ -1,0 +1,28 @@
+-- Hourly tracked-tag occurrences per series over the raw archive lines.
+WITH cleaned AS (
+  SELECT file, line_no,
+         regexp_replace(regexp_replace(value, '^' || chr(65279), ''), '\r+$', '') AS v
+  FROM tweet_lines
+), decoded AS (
+  SELECT file, line_no, v
+  FROM cleaned
+  WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+    AND json_type(v, '$.text') = 'VARCHAR' AND json_type(v, '$.created_at') = 'VARCHAR'
+), posts AS (
+  SELECT replace(replace(replace(replace(json_extract_string(v, '$.text'), '&lt;', '<'),
+                 '&gt;', '>'), '&amp;', '&'), chr(10), ' ') AS text,
+         json_extract_string(v, '$.created_at') AS created_raw
+  FROM decoded
+), timed AS (
+  SELECT text, timezone('UTC', strptime(created_raw, '%a %b %d %H:%M:%S %z %Y')) AS ts
+  FROM posts
+  WHERE regexp_full_match(created_raw,
+    '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+), tokens AS (
+  SELECT ts, unnest(string_split(text, ' ')) AS token FROM timed
+), tags AS (
+  SELECT DISTINCT series, lower(tag) AS tag FROM tracked_tags
+)
+SELECT t.series, strftime(k.ts, '%Y%m%d%H') AS hour_key, 3600 AS bin_seconds, count(*) AS n
+FROM tokens k JOIN tags t ON lower(k.token) = t.tag
+GROUP BY ALL
