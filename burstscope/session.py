@@ -54,3 +54,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` does.
+
+    Jobs that run Python on executors (``mapInPandas``, ``applyInPandas``)
+    call this once per session; the zip is built next to the checkpoints
+    when a checkpoint folder is set, else in a private driver-side folder.
+    """
+    import tempfile
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    folder = Path(tempfile.mkdtemp(prefix="burstscope-pkg-"))
+    target = folder / "burstscope.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(pkg.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                zf.write(path, path.relative_to(pkg.parent))
+    sc.addPyFile(str(target))
+    _SHIPPED.add(id(sc))
