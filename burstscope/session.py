@@ -34,21 +34,29 @@ def build_session(app_name: str = "burstscope", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for stream checkpoints, landed tables and lineage cuts.
 
-    Jobs write stream checkpoints, landed tables and lineage cuts below it.
-    A cluster names a shared folder there; the setting is required rather
-    than guessed, so a job never falls back to a machine-local path.
+    It is ``spark.checkpoint.dir`` when set, else the folder given to
+    ``SparkContext.setCheckpointDir``.  A cluster names a shared folder
+    there; the setting is required rather than guessed, so a job never
+    falls back to a machine-local path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach")
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        try:
+            root = spark.conf.get("spark.checkpoint.dir")
+        except Exception:
+            root = None
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every "
+                       "executor can reach")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
