@@ -23,7 +23,7 @@ from burstscope.plans.formats import (
 from burstscope.sources.archive import (
     archive_posts, assign_batches, decode_strict, listed_files_report, log_missing_files,
     number_lines, reject_lines)
-from burstscope.sources.tables import read_table
+from burstscope.sources.tables import read_lines, read_table
 from burstscope.sources.word_lists import drop_words, stop_words
 
 NIGHT_BATCH = 300
@@ -145,7 +145,7 @@ def mention_lines(lines: DataFrame, topics: DataFrame, gazetteer: DataFrame) ->
 # ---- jobs over a data folder -------------------------------------------------
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "tweet_lines")
+    return read_lines(spark, base)
 
 
 def decode_posts_job(spark, base):

@@ -39,9 +39,13 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     ``REJECT_REASONS``) and ``has_text_time``, true for an object with a
     string text and a parseable string created_at whatever its id is.
     """
+    # The parsed struct comes out of a one-row generator: filters on the
+    # derived columns then stop above it instead of being pushed below and
+    # re-parsing the JSON once per reference.
     clean = strip_line(F.col(value))
-    j = F.from_json(clean, LINE_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"})
-    df = lines.withColumn("_clean", clean).withColumn("_j", j)
+    parsed = F.struct(clean.alias("_clean"), F.from_json(
+        clean, LINE_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"}).alias("_j"))
+    df = lines.select(*lines.columns, F.inline(F.array(parsed)))
 
     def vtype(field: str):
         return F.expr(f"schema_of_variant(_j.`{field}`)")

@@ -11,7 +11,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the session has task slots.
+
+    A few large files (or one) scan as a few tasks; the per-row work that
+    follows (JSON decoding, tokenising) then runs on a few cores only.  A
+    round-robin repartition fixes that.  Input split into at least as many
+    partitions as there are slots, the normal case on a cluster, is left
+    as it is, so no shuffle is added there.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
+def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw archive lines table, spread over the task slots."""
+    return spread(read_table(spark, base_dir, "tweet_lines"))
+
+
 def read_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed posts table, with ``ingested_at`` as a timestamp."""
-    df = read_table(spark, base_dir, "tweets")
+    df = spread(read_table(spark, base_dir, "tweets"))
     return df.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
