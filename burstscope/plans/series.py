@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from burstscope.operators import twomeans
 from burstscope.operators.kmeans import kmeans_cost_by_k
 from burstscope.operators.series import hourly_from_reports, rebin_reports, zero_fill
+from burstscope.session import run_folder
+from burstscope.sources.libsvm import write_libsvm_series
 from burstscope.sources.tables import read_table
 
 
@@ -22,8 +24,12 @@ def report_bins(reports: DataFrame) -> DataFrame:
     return zero_fill(hourly_from_reports(reports))
 
 
-def rebin_counts(reports: DataFrame) -> DataFrame:
-    return rebin_reports(reports)
+def rebin_counts(reports: DataFrame, libsvm_dir: str | None = None) -> DataFrame:
+    """Zero-filled bins; with ``libsvm_dir`` also written as one LibSVM folder per series."""
+    bins = rebin_reports(reports)
+    if libsvm_dir is not None:
+        write_libsvm_series(bins, libsvm_dir)
+    return bins
 
 
 def cluster_count_series(reports: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def _r(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rebin_counts_job(spark, base):
-    return rebin_counts(_r(spark, base))
+    return rebin_counts(_r(spark, base), libsvm_dir=run_folder(spark, "rebinned-libsvm"))
 
 
 def cluster_count_series_job(spark, base):
