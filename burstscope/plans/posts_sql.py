@@ -168,3 +168,12 @@ SELECT topic, rank, word, n, hour_key FROM ranked WHERE rank <= 10"""
 
 APPROX_TOP_WORDS_SQL = f"""WITH c AS ({WORD_COUNTS_SQL})
 SELECT word, n AS est FROM c WHERE n >= 0.001 * (SELECT sum(n) FROM c)"""
+
+LOAD_WORD_LISTS_SQL = """SELECT DISTINCT list_name, lower(w) AS word
+FROM (SELECT list_name, unnest(regexp_split_to_array(line, '[ \\t\\r\\n]+')) AS w
+      FROM word_lists WHERE list_name = 'stop') s WHERE w <> ''
+UNION
+SELECT DISTINCT list_name, lower(line) AS word FROM word_lists WHERE list_name = 'noise'"""
+
+NIGHT_DROP_WORDS_SQL = f"""WITH {DROP_CTE}
+SELECT DISTINCT word FROM drop_list"""

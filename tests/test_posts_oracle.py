@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from burstscope.plans import lists as L
 from burstscope.plans import posts as P
 from burstscope.plans import posts_sql as S
 from tests.compare import diff, rows_of_duck, rows_of_spark
@@ -31,6 +32,8 @@ CASES = {
     "topic_hourly_post_counts": (P.topic_hourly_post_counts_job, S.TOPIC_HOURLY_POST_COUNTS_SQL),
     "topic_top_words_overall": (P.topic_top_words_overall_job, S.TOPIC_TOP_WORDS_OVERALL_SQL),
     "approx_top_words": (P.approx_top_words_job, S.APPROX_TOP_WORDS_SQL),
+    "load_word_lists": (L.load_word_lists_job, S.LOAD_WORD_LISTS_SQL),
+    "night_drop_words": (L.night_drop_words_job, S.NIGHT_DROP_WORDS_SQL),
 }
 
 
