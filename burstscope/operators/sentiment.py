@@ -3,15 +3,15 @@
 Each sentence gets a class on the five-level scale 0 (very negative) to 4
 (very positive): 2 plus the number of positive minus negative lexicon
 words, clipped to the scale.  A post's score is the mean class of its
-sentences.  The lexicon is a small table joined to the sentence tokens
-(a broadcast join by size); pass your own to replace the default.
+sentences.  The lexicon is a small parameter (word -> +1 or -1), looked up
+in-row through a map, so scoring needs no join and no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstscope.functions.text import flatten_newlines
@@ -24,26 +24,31 @@ NEGATIVE = ("mal", "mauvais", "nul", "triste", "honte", "colère", "perdu", "dé
             "bad", "sad", "worst", "lose", "💔", "😡", "😢", "👎", "😭")
 
 SENTENCE_END = r"(?<=[.!?…])\s+"
+WORD_BREAK = r"[\s\p{Punct}«»“”]+"
+MAX_LEXICON = 50_000
 
 
-def default_lexicon(spark: SparkSession) -> DataFrame:
-    rows = [(w, 1) for w in POSITIVE] + [(w, -1) for w in NEGATIVE]
-    return spark.createDataFrame(rows, "word string, polarity int")
+def default_lexicon() -> dict[str, int]:
+    return {**{w: 1 for w in POSITIVE}, **{w: -1 for w in NEGATIVE}}
 
 
 def sentence_scores(posts: DataFrame, key: Sequence[str], text: str = "text",
-                    lexicon: DataFrame | None = None) -> DataFrame:
-    """Per post: ``key + (sentences, score)``; score is the mean sentence class."""
-    key = list(key)
-    lexicon = lexicon if lexicon is not None else default_lexicon(posts.sparkSession)
-    sents = posts.select(*key, F.posexplode(F.split(F.trim(flatten_newlines(text)), SENTENCE_END, -1))
-                         .alias("sentence", "_s"))
-    words = sents.select(*key, "sentence", F.explode(F.split("_s", " ", -1)).alias("_w")) \
-        .withColumn("word", F.lower(F.regexp_replace("_w", r"^[\p{Punct}«»“”]+|[\p{Punct}«»“”]+$", "")))
-    polar = words.join(lexicon, "word", "inner").groupBy(*key, "sentence").agg(
-        F.sum("polarity").alias("_p"))
-    classes = (sents.select(*key, "sentence").join(polar, key + ["sentence"], "left")
-               .withColumn("_class", F.least(F.greatest(F.lit(2) + F.coalesce("_p", F.lit(0)),
-                                                        F.lit(0)), F.lit(4))))
-    return classes.groupBy(*key).agg(F.count(F.lit(1)).alias("sentences"),
-                                     F.avg("_class").alias("score"))
+                    lexicon: Mapping[str, int] | None = None) -> DataFrame:
+    """Per post row: ``key + (sentences, score)``; score is the mean sentence class."""
+    lex = dict(lexicon if lexicon is not None else default_lexicon())
+    if len(lex) > MAX_LEXICON:
+        raise ValueError(f"lexicon larger than {MAX_LEXICON} words")
+    polarity = F.create_map(*[x for w, p in sorted(lex.items()) for x in (F.lit(w), F.lit(int(p)))])
+    sentences = F.split(F.trim(flatten_newlines(F.col(text))), SENTENCE_END, -1)
+
+    def sentence_class(s):
+        words = F.split(F.lower(s), WORD_BREAK, -1)
+        p = F.aggregate(words, F.lit(0),
+                        lambda acc, w: acc + F.coalesce(F.element_at(polarity, w), F.lit(0)))
+        return F.least(F.greatest(F.lit(2) + p, F.lit(0)), F.lit(4))
+
+    classes = F.transform(sentences, sentence_class)
+    return (posts.where(F.col(text).isNotNull())
+            .select(*key, classes.alias("_c"))
+            .select(*key, F.size("_c").alias("sentences"),
+                    (F.aggregate("_c", F.lit(0), lambda a, c: a + c) / F.size("_c")).alias("score")))

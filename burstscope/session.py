@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -59,6 +60,20 @@ def checkpoint_root(spark: SparkSession) -> str:
                        "executor can reach")
 
 
+def cut_lineage(df):
+    """Materialise a small intermediate table that several steps read.
+
+    With a checkpoint folder it is written there (``checkpoint``), which also
+    cuts the lineage, so a lost executor does not recompute the full scan
+    behind it; without one it is cached.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None):
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+    return df.cache()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
