@@ -20,9 +20,10 @@ from burstscope.operators.tokens import explode_tokens, match_tracked_tags, remo
 from burstscope.operators.topics import about_topics
 from burstscope.plans.formats import (
     count_series_line, mention_line, top_word_line, topic_word_line)
+from burstscope.session import run_folder
 from burstscope.sources.archive import (
-    archive_posts, assign_batches, decode_strict, listed_files_report, log_missing_files,
-    number_lines, reject_lines)
+    POST_COLUMNS, archive_posts, assign_batches, decode_lines, decode_strict, listed_files_report,
+    log_missing_files, number_lines, reject_lines)
 from burstscope.sources.tables import read_lines, read_table
 from burstscope.sources.word_lists import drop_words, stop_words
 
@@ -41,6 +42,25 @@ def reject_bad_lines(lines: DataFrame) -> DataFrame:
     return reject_lines(lines)
 
 
+def land_archive(lines: DataFrame, posts_path: str, rejects_path: str, strict: bool = False) -> None:
+    """Write the typed posts table and the quarantine table of an archive.
+
+    The lines are decoded once (persisted) and split into the two tables;
+    with ``strict`` the job fails at the first line that is not a post.
+    """
+    decoded = decode_lines(lines).persist()
+    try:
+        if strict:
+            decode_strict(lines).write.mode("overwrite").parquet(posts_path)
+        else:
+            decoded.where(F.col("reason").isNull()).select(*POST_COLUMNS) \
+                .write.mode("overwrite").parquet(posts_path)
+        decoded.where(F.col("reason").isNotNull()).select("file", "line_no", "reason", "value") \
+            .write.mode("overwrite").parquet(rejects_path)
+    finally:
+        decoded.unpersist()
+
+
 def assign_count_batches(lines: DataFrame, batch_size: int = TAG_BATCH) -> DataFrame:
     numbered = assign_batches(number_lines(lines.select("file", "line_no")), batch_size)
     return numbered.select("file", "line_no", "ordinal", "batch_id")
@@ -148,12 +168,20 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_lines(spark, base)
 
 
+def _landed(spark, base):
+    root = run_folder(spark, "landed-archive")
+    land_archive(_lines(spark, base), f"{root}/posts", f"{root}/rejects")
+    return root
+
+
 def decode_posts_job(spark, base):
-    return decode_posts(_lines(spark, base))
+    """Land the archive and return the posts table as written."""
+    return spark.read.parquet(f"{_landed(spark, base)}/posts")
 
 
 def reject_bad_lines_job(spark, base):
-    return reject_bad_lines(_lines(spark, base))
+    """Land the archive and return the quarantine table as written."""
+    return spark.read.parquet(f"{_landed(spark, base)}/rejects")
 
 
 def assign_count_batches_job(spark, base):
@@ -161,7 +189,8 @@ def assign_count_batches_job(spark, base):
 
 
 def read_listed_archives_job(spark, base):
-    return read_listed_archives(read_table(spark, base, "archive_manifest"), _lines(spark, base))
+    return read_listed_archives(read_table(spark, base, "archive_manifest"), _lines(spark, base),
+                                log_missing=True)
 
 
 def hourly_tag_counts_job(spark, base):

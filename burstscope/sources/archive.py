@@ -106,7 +106,8 @@ def decode_strict(lines: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("line is not a post ("), F.col("reason"),
                                F.lit("): "), F.col("file"), F.lit(":"),
                                F.col("line_no").cast("string"))))
-    return df.withColumn("_check", checked).select(*POST_COLUMNS)
+    # The check is a filter so that column pruning cannot drop it.
+    return df.where(F.coalesce(checked, F.lit(True))).select(*POST_COLUMNS)
 
 
 def number_lines(lines: DataFrame, file_order: DataFrame | None = None,
