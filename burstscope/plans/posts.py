@@ -160,6 +160,38 @@ def any_hashtag_counts(tweets: DataFrame, word_lists: DataFrame) -> DataFrame:
     return tags.groupBy("hour_key", F.col("token").alias("hashtag")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def distinct_posts(tweets: DataFrame) -> DataFrame:
+    """One row per post id: the first delivery, with how often it was delivered.
+
+    Exact copies and later redeliveries of a post collapse; the kept row is
+    the earliest ``ingested_at`` (ties broken by the smallest text).
+    """
+    first = F.min_by(F.struct("text", "created_at", "user_id", "user_name", "lang"),
+                     F.struct("ingested_at", "text"))
+    return tweets.groupBy("tweet_id").agg(
+        first.alias("_f"), F.min("ingested_at").alias("first_ingested_at"),
+        F.count(F.lit(1)).alias("deliveries")).select(
+        "tweet_id", F.col("_f.created_at").alias("created_at"), F.col("_f.text").alias("text"),
+        F.col("_f.user_id").alias("user_id"), F.col("_f.user_name").alias("user_name"),
+        F.col("_f.lang").alias("lang"), "first_ingested_at", "deliveries")
+
+
+def hourly_top_author_share(tweets: DataFrame) -> DataFrame:
+    """Per UTC hour, the most active author's share of the hour's posts.
+
+    A single account writing much of an hour (a bot, a live feed) is the
+    first thing to rule out before calling that hour a burst.
+    """
+    posts = timed_posts(tweets, need_text=False).where(F.col("user_id").isNotNull()) \
+        .withColumn("hour_key", hour_key("created_ts"))
+    per_author = posts.groupBy("hour_key", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_author.groupBy("hour_key").agg(
+        F.sum("n").alias("posts"),
+        F.max_by("user_id", F.struct("n", -F.col("user_id"))).alias("top_user_id"),
+        F.max("n").alias("top_user_posts")).withColumn(
+        "top_share", F.col("top_user_posts") / F.col("posts"))
+
+
 def describe_posts(tweets: DataFrame) -> DataFrame:
     """'<author> says at <d MMM yyyy HH:mm:ss GMT> the following: <text>'."""
     posts = timed_posts(tweets).where(F.col("user_name").isNotNull())
@@ -282,6 +314,14 @@ def any_hashtag_counts_job(spark, base):
     return any_hashtag_counts(_t(spark, base), read_table(spark, base, "word_lists"))
 
 
+def distinct_posts_job(spark, base):
+    return distinct_posts(_t(spark, base))
+
+
+def hourly_top_author_share_job(spark, base):
+    return hourly_top_author_share(_t(spark, base))
+
+
 def describe_posts_job(spark, base):
     return describe_posts(_t(spark, base))
 

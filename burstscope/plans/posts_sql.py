@@ -177,3 +177,20 @@ SELECT DISTINCT list_name, lower(line) AS word FROM word_lists WHERE list_name =
 
 NIGHT_DROP_WORDS_SQL = f"""WITH {DROP_CTE}
 SELECT DISTINCT word FROM drop_list"""
+
+DISTINCT_POSTS_SQL = """WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at, text) AS k,
+         count(*) OVER (PARTITION BY tweet_id) AS deliveries,
+         min(ingested_at) OVER (PARTITION BY tweet_id) AS first_at
+  FROM tweets)
+SELECT tweet_id, created_at, text, user_id, user_name, lang,
+       timezone('UTC', first_at) AS first_ingested_at, deliveries
+FROM r WHERE k = 1"""
+
+HOURLY_TOP_AUTHOR_SHARE_SQL = f"""WITH {TIMED_CTE}, a AS (
+  SELECT strftime(ts, '%Y%m%d%H') AS hour_key, user_id, count(*) AS n
+  FROM timed WHERE ts IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_key ORDER BY n DESC, user_id ASC) AS k,
+             sum(n) OVER (PARTITION BY hour_key) AS posts FROM a)
+SELECT hour_key, posts, user_id AS top_user_id, n AS top_user_posts, n / posts AS top_share
+FROM r WHERE k = 1"""

@@ -118,3 +118,18 @@ counts AS (
   WHERE lower(token) NOT IN (SELECT word FROM stop) GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY series ORDER BY n DESC, word ASC) AS rank FROM counts)
 SELECT series, rank, word, n FROM ranked WHERE rank <= 10"""
+
+BURST_AUTHORS_SQL = f"""WITH {TWEET_CTES}, {TAGS_CTE}, hot AS (
+  SELECT series, ts FROM labelled WHERE cluster = 1),
+p AS (
+  SELECT * FROM (SELECT text, user_id, {wire_ts('created_at')} AS ts FROM tweets) x
+  WHERE text IS NOT NULL AND ts IS NOT NULL),
+toks AS (SELECT user_id, date_trunc('hour', ts) AS ts,
+                unnest(string_split(replace(text, chr(10), ' '), ' ')) AS token FROM p),
+occ AS (SELECT g.series, k.user_id FROM toks k JOIN tags g ON lower(k.token) = g.tag
+        JOIN hot h ON h.series = g.series AND h.ts = k.ts),
+per AS (SELECT series, user_id, count(*) AS occurrences FROM occ GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY series ORDER BY occurrences DESC, user_id) AS rank,
+         sum(occurrences) OVER (PARTITION BY series) AS total FROM per)
+SELECT series, rank, user_id, occurrences, occurrences / total AS share FROM ranked WHERE rank <= 10"""

@@ -34,6 +34,8 @@ CASES = {
     "approx_top_words": (P.approx_top_words_job, S.APPROX_TOP_WORDS_SQL),
     "load_word_lists": (L.load_word_lists_job, S.LOAD_WORD_LISTS_SQL),
     "night_drop_words": (L.night_drop_words_job, S.NIGHT_DROP_WORDS_SQL),
+    "distinct_posts": (P.distinct_posts_job, S.DISTINCT_POSTS_SQL),
+    "hourly_top_author_share": (P.hourly_top_author_share_job, S.HOURLY_TOP_AUTHOR_SHARE_SQL),
 }
 
 
