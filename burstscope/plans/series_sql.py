@@ -133,3 +133,18 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY series ORDER BY occurrences DESC, user_id) AS rank,
          sum(occurrences) OVER (PARTITION BY series) AS total FROM per)
 SELECT series, rank, user_id, occurrences, occurrences / total AS share FROM ranked WHERE rank <= 10"""
+
+BURST_POSTS_SQL = f"""WITH {TWEET_CTES}, {TAGS_CTE}, hot AS (
+  SELECT series, ts FROM labelled WHERE cluster = 1),
+p AS (
+  SELECT *, row_number() OVER () AS rid FROM (
+    SELECT tweet_id, timezone('UTC', ingested_at) AS ingested_at, user_id, text,
+           {wire_ts('created_at')} AS ts FROM tweets) x
+  WHERE text IS NOT NULL AND ts IS NOT NULL),
+toks AS (SELECT rid, date_trunc('hour', ts) AS hts,
+                unnest(string_split(replace(text, chr(10), ' '), ' ')) AS token FROM p),
+hits AS (
+  SELECT DISTINCT g.series, k.rid FROM toks k JOIN tags g ON lower(k.token) = g.tag
+  JOIN hot h ON h.series = g.series AND h.ts = k.hts)
+SELECT h.series, p.tweet_id, p.ingested_at, strftime(p.ts, '%Y%m%d%H') AS hour_key, p.user_id, p.text
+FROM hits h JOIN p USING (rid)"""

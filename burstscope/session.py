@@ -86,8 +86,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, as ``--py-files`` does.
 
     Jobs that run Python on executors (``mapInPandas``, ``applyInPandas``)
-    call this once per session; the zip is built next to the checkpoints
-    when a checkpoint folder is set, else in a private driver-side folder.
+    call this once per session.  The zip is built in a private folder on the
+    driver and ``addPyFile`` ships it to every executor, exactly as a
+    ``--py-files`` argument would.
     """
     import tempfile
     import zipfile
