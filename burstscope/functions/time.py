@@ -37,24 +37,31 @@ def parse_wire_time(col: Column | str) -> Column:
         F.try_to_timestamp(F.substring(c, 5, 64), F.lit("MMM dd HH:mm:ss Z yyyy")))
 
 
-def utc_wall(ts: Column | str) -> Column:
-    """The instant as a UTC wall-clock ``timestamp_ntz``."""
-    return F.convert_timezone(None, F.lit("UTC"), _c(ts).cast("timestamp_ntz"))
+def utc_wall(ts: Column | str, zone: str = "UTC") -> Column:
+    """The instant as a wall-clock ``timestamp_ntz`` in ``zone`` (UTC by default)."""
+    return F.convert_timezone(None, F.lit(zone), _c(ts).cast("timestamp_ntz"))
 
 
-def hour_key(ts: Column | str) -> Column:
-    """UTC hour bucket 'yyyyMMddHH'."""
-    return F.date_format(utc_wall(ts), HOUR_KEY_FORMAT)
+def hour_key(ts: Column | str, zone: str = "UTC") -> Column:
+    """Hour bucket 'yyyyMMddHH' in ``zone``."""
+    return F.date_format(utc_wall(ts, zone), HOUR_KEY_FORMAT)
 
 
-def utc_hour(ts: Column | str) -> Column:
-    """UTC hour of day, 0-23."""
-    return F.hour(utc_wall(ts))
+def utc_hour(ts: Column | str, zone: str = "UTC") -> Column:
+    """Hour of day, 0-23, in ``zone``."""
+    return F.hour(utc_wall(ts, zone))
 
 
-def utc_date(ts: Column | str) -> Column:
-    """UTC calendar date."""
-    return F.to_date(utc_wall(ts))
+def utc_date(ts: Column | str, zone: str = "UTC") -> Column:
+    """Calendar date in ``zone``."""
+    return F.to_date(utc_wall(ts, zone))
+
+
+def in_hour_range(hour: Column, start_hour: int, end_hour: int) -> Column:
+    """``start <= hour < end``; when start > end the range wraps midnight."""
+    if start_hour <= end_hour:
+        return (hour >= start_hour) & (hour < end_hour)
+    return (hour >= start_hour) | (hour < end_hour)
 
 
 def hour_index(ts: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstscope.functions.text import flatten_newlines
-from burstscope.functions.time import hour_key, utc_hour
+from burstscope.functions.time import hour_key, in_hour_range, utc_hour
 from burstscope.operators.entities import find_mentions
 from burstscope.operators.ranking import top_k
 from burstscope.operators.tokens import explode_tokens, match_tracked_tags, remove_words
@@ -73,9 +73,9 @@ def read_listed_archives(manifest: DataFrame, lines: DataFrame, log_missing: boo
     return report
 
 
-def batched_posts(lines: DataFrame, batch_size: int) -> DataFrame:
+def batched_posts(lines: DataFrame, batch_size: int, drop_last: bool = False) -> DataFrame:
     """Posts (text and time required) with the batch of their line."""
-    numbered = assign_batches(number_lines(lines), batch_size)
+    numbered = assign_batches(number_lines(lines), batch_size, drop_last=drop_last)
     return archive_posts(numbered, require_id=False)
 
 
@@ -110,13 +110,20 @@ def window_ids(batch: str = "batch_id") -> F.Column:
 
 
 def sliding_word_counts(lines: DataFrame, word_lists: DataFrame, batch_size: int = NIGHT_BATCH,
-                        start_hour: int = 0, end_hour: int = 5) -> DataFrame:
-    """Per sliding window, counts of words of night posts, drop list removed."""
-    posts = batched_posts(lines, batch_size)
-    h = utc_hour("created_at")
-    posts = posts.where((h >= start_hour) & (h < end_hour))
+                        start_hour: int = 0, end_hour: int = 5, drop_last: bool = False,
+                        fold_case: bool = False) -> DataFrame:
+    """Per sliding window, counts of words of night posts, drop list removed.
+
+    The hour range is ``[start_hour, end_hour)`` in UTC and wraps midnight
+    when start > end (so ``(23, 5)`` adds the 23:xx posts).  ``drop_last``
+    leaves out the final row batch, as the original replay never queued it;
+    ``fold_case`` counts words lower-cased.
+    """
+    posts = batched_posts(lines, batch_size, drop_last=drop_last)
+    posts = posts.where(in_hour_range(utc_hour("created_at"), start_hour, end_hour))
     toks = remove_words(explode_tokens(posts, ["batch_id"]), drop_words(word_lists))
-    per_window = toks.select(window_ids().alias("window_id"), F.col("token").alias("word"))
+    word = F.lower("token") if fold_case else F.col("token")
+    per_window = toks.select(window_ids().alias("window_id"), word.alias("word"))
     return per_window.groupBy(F.col("window_id").cast("long").alias("window_id"), "word") \
         .agg(F.count(F.lit(1)).alias("n"))
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstscope.functions.text import flatten_newlines, split_tokens
-from burstscope.functions.time import hour_key, parse_wire_time, utc_date, utc_hour, utc_wall
+from burstscope.functions.time import (
+    hour_key, in_hour_range, parse_wire_time, utc_date, utc_hour, utc_wall)
 from burstscope.operators.ranking import top_k
 from burstscope.operators.tokens import (
     explode_tokens, hashtags, match_tracked_tags, remove_words)
@@ -50,10 +51,7 @@ def content_tokens(tweets: DataFrame, word_lists: DataFrame) -> DataFrame:
 def night_posts(tweets: DataFrame, start_hour: int = 0, end_hour: int = 5) -> DataFrame:
     """Posts whose UTC hour h is in [start, end); the range wraps when start > end."""
     df = timed_posts(tweets, need_text=False)
-    h = utc_hour("created_ts")
-    inside = ((h >= start_hour) & (h < end_hour)) if start_hour <= end_hour \
-        else ((h >= start_hour) | (h < end_hour))
-    return df.where(inside).select("tweet_id", F.col("created_ts").alias("created_at"),
+    return df.where(in_hour_range(utc_hour("created_ts"), start_hour, end_hour)).select("tweet_id", F.col("created_ts").alias("created_at"),
                                    "user_id", "text")
 
 
@@ -67,9 +65,11 @@ def tracked_tag_occurrences(tweets: DataFrame, tracked_tags: DataFrame) -> DataF
     return match_tracked_tags(toks, tracked_tags).select("series", "tweet_id", "pos", "token", "hour_key")
 
 
-def word_counts(tweets: DataFrame, word_lists: DataFrame) -> DataFrame:
+def word_counts(tweets: DataFrame, word_lists: DataFrame, fold_case: bool = False) -> DataFrame:
+    """Counts of non-stop tokens, exact by default; ``fold_case`` counts lower case."""
     toks = remove_words(explode_tokens(tweets, []), stop_words(word_lists))
-    return toks.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    word = F.lower("token") if fold_case else F.col("token")
+    return toks.groupBy(word.alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def words_with_first_hour(tweets: DataFrame, word_lists: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ POST_COLUMNS = ["file", "line_no", "post_id", "created_at", "text", "user_id",
 REJECT_REASONS = ("blank", "malformed", "delete", "missing_field", "bad_time")
 
 
-def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def decode_lines(lines: DataFrame, value: str = "value", unescape: bool = True) -> DataFrame:
     """Decode every line; keep all input columns and add the decoded fields.
 
     Added columns: ``post_id``, ``created_raw``, ``created_at``, ``text``
@@ -62,8 +62,8 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
           .withColumn("post_id", F.when(has_id, F.expr("variant_get(_j.id, '$', 'bigint')")))
           .withColumn("created_raw", F.when(F.col("_obj"), created_raw))
           .withColumn("created_at", parse_wire_time(F.col("created_raw")))
-          .withColumn("text", F.when(F.col("_obj") & has_text, unescape_entities(
-              F.expr("variant_get(_j.text, '$', 'string')"))))
+          .withColumn("text", F.when(F.col("_obj") & has_text, _maybe_unescape(
+              F.expr("variant_get(_j.text, '$', 'string')"), unescape)))
           .withColumn("user_id", F.expr("try_variant_get(_j.user, '$.id', 'bigint')"))
           .withColumn("user_name", F.expr("try_variant_get(_j.user, '$.name', 'string')"))
           .withColumn("screen_name", F.expr("try_variant_get(_j.user, '$.screen_name', 'string')"))
@@ -79,6 +79,10 @@ def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     return df.drop("_clean", "_j", "_obj")
 
 
+def _maybe_unescape(text, unescape: bool):
+    return unescape_entities(text) if unescape else text
+
+
 def archive_posts(lines: DataFrame, require_id: bool = True) -> DataFrame:
     """Lines that decode to posts, as typed rows.
 
@@ -141,9 +145,18 @@ def number_lines(lines: DataFrame, file_order: DataFrame | None = None,
     return out.drop("_offset", "_dense")
 
 
-def assign_batches(numbered: DataFrame, batch_size: int) -> DataFrame:
-    """``batch_id = ordinal div batch_size``: the first batch is one short."""
-    return numbered.withColumn("batch_id", F.expr(f"ordinal div {int(batch_size)}"))
+def assign_batches(numbered: DataFrame, batch_size: int, drop_last: bool = False) -> DataFrame:
+    """``batch_id = ordinal div batch_size``: the first batch is one short.
+
+    With ``drop_last`` the lines of the highest batch are left out (the
+    original replay never queued its final batch); the highest ordinal is
+    a scalar subquery, not a global window.
+    """
+    out = numbered.withColumn("batch_id", F.expr(f"ordinal div {int(batch_size)}"))
+    if drop_last:
+        last = numbered.agg(F.max("ordinal")).scalar()
+        out = out.where(F.col("batch_id") < F.floor(last / F.lit(int(batch_size))))
+    return out
 
 
 def listed_files_report(manifest: DataFrame, lines: DataFrame) -> DataFrame:

@@ -98,3 +98,16 @@ def test_ordinals_with_gaps(spark):
     df = spark.createDataFrame(rows, "file string, line_no long, value string")
     got = sorted((r.file, r.line_no, r.ordinal) for r in number_lines(df).collect())
     assert got == [("a", 1, 1), ("a", 2, 2), ("b", 2, 3), ("b", 5, 4), ("c", 1, 5)]
+
+
+def test_switches(spark, lines):
+    raw = decode_lines(lines, unescape=False).where("line_no = 1").first()
+    assert raw.text == "a &amp;lt; b\nc"
+    rows = [("f", i, "x") for i in range(1, 11)]
+    df = spark.createDataFrame(rows, "file string, line_no long, value string")
+    from burstscope.sources.archive import assign_batches
+    kept = assign_batches(number_lines(df), 3, drop_last=True).select("batch_id").distinct().collect()
+    assert sorted(r.batch_id for r in kept) == [0, 1, 2]
+    from burstscope.functions.time import hour_key as hk
+    ts = spark.createDataFrame([("Tue Jun 05 23:30:00 +0000 2029",)], "s string").select(parse_wire_time("s").alias("t"))
+    assert ts.select(hk("t", "Europe/Paris")).first()[0] == "2029060601"
