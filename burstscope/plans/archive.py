@@ -1,6 +1,6 @@
 """Jobs over the raw archive: one row per JSON line (file, line_no, value).
 
-Row-count batches follow the replay the original monitoring ran: lines are
+Row-count batches follow the legacy replay of the archive: lines are
 numbered 1, 2, ... by file name then line number, bad lines included, and
 ``batch_id = ordinal div size`` (so the first batch is one line short).
 The night job's sliding window w >= 1 holds batches b with
@@ -116,7 +116,7 @@ def sliding_word_counts(lines: DataFrame, word_lists: DataFrame, batch_size: int
 
     The hour range is ``[start_hour, end_hour)`` in UTC and wraps midnight
     when start > end (so ``(23, 5)`` adds the 23:xx posts).  ``drop_last``
-    leaves out the final row batch, as the original replay never queued it;
+    leaves out the final row batch, as the legacy replay never queued it;
     ``fold_case`` counts words lower-cased.
     """
     posts = batched_posts(lines, batch_size, drop_last=drop_last)

@@ -149,7 +149,7 @@ def assign_batches(numbered: DataFrame, batch_size: int, drop_last: bool = False
     """``batch_id = ordinal div batch_size``: the first batch is one short.
 
     With ``drop_last`` the lines of the highest batch are left out (the
-    original replay never queued its final batch); the highest ordinal is
+    legacy replay never queued its final batch); the highest ordinal is
     a scalar subquery, not a global window.
     """
     out = numbered.withColumn("batch_id", F.expr(f"ordinal div {int(batch_size)}"))
