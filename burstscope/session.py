@@ -63,14 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def cut_lineage(df):
     """Materialise a small intermediate table that several steps read.
 
-    With a checkpoint folder it is written there (``checkpoint``), which also
-    cuts the lineage, so a lost executor does not recompute the full scan
-    behind it; without one it is cached.
+    With a checkpoint folder it is written there as a Parquet table and read
+    back, which cuts the lineage in one job, so a lost executor does not
+    recompute the full scan behind it; without one it is cached.
     """
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    sc = spark.sparkContext
     if sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None):
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        path = run_folder(spark, "table")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.cache()
 
 
