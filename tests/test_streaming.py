@@ -116,3 +116,31 @@ def test_tweet_streams(spark):
     full = {(r.series, r.hour_key): r.n for r in want.collect()}
     for r in closed.collect():
         assert r.n <= full[(r.series, r.hour_key)]
+
+
+def test_feed_and_landing_restart_exactly_once(spark, archive):
+    base, lines, files = archive
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = f"{root}/landing"
+    half = len(files) // 2
+    stage_files(spark, lines, landing, files[:half])
+    S.ingest_posts_stream(archive_line_stream(spark, landing), f"{root}/posts", f"{root}/rejects", f"{root}/c")
+    for i, name in enumerate(files[half:], start=half):
+        lines.where(F.col("file") == name).coalesce(1).write.parquet(f"{landing}/{i:05d}")
+        time.sleep(0.05)
+    S.ingest_posts_stream(archive_line_stream(spark, landing), f"{root}/posts", f"{root}/rejects", f"{root}/c")
+    got = spark.read.parquet(f"{root}/posts").drop("epoch")
+    assert rows(got) == rows(A.decode_posts(lines).select(*got.columns))
+    assert spark.read.parquet(f"{root}/posts").select("epoch").distinct().count() == len(files)
+
+    tweets = read_tweets(spark, base)
+    topics = read_table(spark, base, "topics")
+    tl = f"{root}/tweets"
+    parts = tweets.randomSplit([0.5, 0.5], seed=7)
+    parts[0].coalesce(1).write.parquet(f"{tl}/00000")
+    S.topic_post_feed_stream(tweet_stream(spark, tl), topics, f"{root}/feed", f"{root}/c2")
+    time.sleep(0.05)
+    parts[1].coalesce(1).write.parquet(f"{tl}/00001")
+    S.topic_post_feed_stream(tweet_stream(spark, tl), topics, f"{root}/feed", f"{root}/c2")
+    feed = spark.read.parquet(f"{root}/feed").select("topic", "tweet_id", "user_id", "ingested_at", "text")
+    assert rows(feed) == rows(about_topics(tweets, topics).select(*feed.columns))
