@@ -6,7 +6,6 @@ import datetime as dt
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from burstscope.functions.text import split_tokens, strip_line, unescape_entities
 from burstscope.functions.time import hour_key, parse_wire_time, utc_hour
