@@ -31,7 +31,15 @@ def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(read_table(spark, base_dir, "tweet_lines"))
 
 
-def read_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed posts table, with ``ingested_at`` as a timestamp."""
-    df = spread(read_table(spark, base_dir, "tweets"))
-    return df.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
+def read_tweets(spark: SparkSession, base_dir: str, row_id: bool = False) -> DataFrame:
+    """The landed posts table, with ``ingested_at`` as a timestamp.
+
+    With ``row_id`` each row gets ``_row``, numbered at the scan itself:
+    file splits and the row order inside them are fixed, so a recomputed
+    task gives every row the same id again.  (After a shuffle the order
+    of rows in a partition is not fixed, so ids are never taken there.)
+    """
+    df = read_table(spark, base_dir, "tweets")
+    if row_id:
+        df = df.withColumn("_row", F.monotonically_increasing_id())
+    return spread(df).withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))

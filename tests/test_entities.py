@@ -38,6 +38,7 @@ def name_index(rows) -> dict[tuple[str, ...], set[str]]:
     return idx
 
 
+# Names and posts made up for the test.
 GAZ = [("Port X", "LOCATION"), ("Port X Nord", "LOCATION"), ("A B", "PERSON"),
        ("B C", "PERSON"), ("Club", "ORGANIZATION"), ("Club", "LOCATION"),
        ("Club", "ORGANIZATION"), ("Zed", "PERSON")]
