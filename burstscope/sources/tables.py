@@ -20,10 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     partitions as there are slots, the normal case on a cluster, is left
     as it is, so no shuffle is added there.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect): leave the scan as is
         return df
-    return df.repartition(slots)
+    return df if parts >= slots else df.repartition(slots)
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
