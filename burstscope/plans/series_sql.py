@@ -148,3 +148,13 @@ hits AS (
   JOIN hot h ON h.series = g.series AND h.ts = k.hts)
 SELECT h.series, p.tweet_id, p.ingested_at, strftime(p.ts, '%Y%m%d%H') AS hour_key, p.user_id, p.text
 FROM hits h JOIN p USING (rid)"""
+
+BURST_EPISODES_SQL = f"""WITH {TWEET_CTES}, hot AS (
+  SELECT series, bin, ts, n, bin - row_number() OVER (PARTITION BY series ORDER BY bin) AS island
+  FROM labelled WHERE cluster = 1),
+runs AS (
+  SELECT series, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS hours, max(n) AS peak_n,
+         sum(n) AS total_n FROM hot GROUP BY series, island)
+SELECT series, row_number() OVER (PARTITION BY series ORDER BY first_ts) AS episode,
+       strftime(first_ts, '%Y%m%d%H') AS start_hour_key, strftime(last_ts, '%Y%m%d%H') AS end_hour_key,
+       hours, peak_n, total_n FROM runs"""
