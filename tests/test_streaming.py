@@ -144,3 +144,22 @@ def test_feed_and_landing_restart_exactly_once(spark, archive):
     S.topic_post_feed_stream(tweet_stream(spark, tl), topics, f"{root}/feed", f"{root}/c2")
     feed = spark.read.parquet(f"{root}/feed").select("topic", "tweet_id", "user_id", "ingested_at", "text")
     assert rows(feed) == rows(about_topics(tweets, topics).select(*feed.columns))
+
+
+def test_burst_alerts(spark):
+    base = data_dir("sf0.01")
+    tweets = read_tweets(spark, base)
+    tags = read_table(spark, base, "tracked_tags")
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing = f"{root}/landing"
+    days = sorted(r.d for r in tweets.select(F.to_date("ingested_at").alias("d")).distinct().collect())
+    for i, d in enumerate(days):
+        tweets.where(F.to_date("ingested_at") == F.lit(d)).coalesce(1).write.parquet(f"{landing}/{i:05d}")
+        time.sleep(0.05)
+    S.burst_alerts_stream(tweet_stream(spark, landing), tags, f"{root}/out", f"{root}/c")
+    alerts = S.burst_alerts_result(spark, f"{root}/out").collect()
+    assert alerts and all(r.n >= r.threshold for r in alerts)
+    assert len({(r.series, r.hour_key) for r in alerts}) == len(alerts)
+    final = {(r.series, r.hour_key): r.n for r in
+             P.hourly_tag_counts_from_posts(tweets, tags).collect()}
+    assert all(r.n <= final[(r.series, r.hour_key)] for r in alerts)
