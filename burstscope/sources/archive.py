@@ -129,9 +129,8 @@ def number_lines(lines: DataFrame, file_order: DataFrame | None = None,
                                       F.min("line_no").alias("_lo"),
                                       F.max("line_no").alias("_hi"))
     if file_order is not None:
-        stats = stats.join(file_order.select("file", order_col).distinct()
-                           if order_col != "file" else file_order.select("file").distinct(),
-                           "file")
+        keep = ["file"] if order_col == "file" else ["file", order_col]
+        stats = stats.join(file_order.select(*keep).distinct(), "file")
     before = Window.orderBy(order_col, "file").rowsBetween(Window.unboundedPreceding, -1)
     stats = (stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
              .withColumn("_dense", (F.col("_lo") == 1) & (F.col("_hi") == F.col("_n")))
