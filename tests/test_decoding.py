@@ -110,3 +110,19 @@ def test_switches(spark, lines):
     from burstscope.functions.time import hour_key as hk
     ts = spark.createDataFrame([("Tue Jun 05 23:30:00 +0000 2029",)], "s string").select(parse_wire_time("s").alias("t"))
     assert ts.select(hk("t", "Europe/Paris")).first()[0] == "2029060601"
+
+
+def test_night_range_wraps_and_fold_case(spark):
+    from burstscope.plans.posts import night_posts, word_counts
+    # Posts and word list made up for the test.
+    rows = [(1, "Tue Jun 05 23:10:00 +0000 2029", "Alpha alpha", 5, "n", "fr"),
+            (2, "Wed Jun 06 02:00:00 +0000 2029", "beta", 5, "n", "fr"),
+            (3, "Wed Jun 06 05:00:00 +0000 2029", "gamma", 5, "n", "fr")]
+    tweets = spark.createDataFrame(rows, "tweet_id long, created_at string, text string, user_id long, "
+                                         "user_name string, lang string")
+    assert sorted(r.tweet_id for r in night_posts(tweets).collect()) == [2]
+    assert sorted(r.tweet_id for r in night_posts(tweets, 23, 5).collect()) == [1, 2]
+    wl = spark.createDataFrame([("stop", 1, "zzz")], "list_name string, line_no long, line string")
+    exact = {r.word: r.n for r in word_counts(tweets, wl).collect()}
+    folded = {r.word: r.n for r in word_counts(tweets, wl, fold_case=True).collect()}
+    assert exact["Alpha"] == 1 and exact["alpha"] == 1 and folded["alpha"] == 2
