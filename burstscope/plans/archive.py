@@ -20,13 +20,17 @@ from burstscope.operators.tokens import explode_tokens, match_tracked_tags, remo
 from burstscope.operators.topics import about_topics
 from burstscope.plans.formats import (
     count_series_line, mention_line, top_word_line, topic_word_line)
-from burstscope.session import run_folder
+import logging
+
+from burstscope.session import run_folder, shared_folder
 from burstscope.sources.archive import (
     POST_COLUMNS, archive_posts, assign_batches, decode_lines, decode_strict, listed_files_report,
     log_missing_files, number_lines, reject_lines)
 from burstscope.sources.tables import read_lines, read_table
 from burstscope.sources.word_lists import drop_words, stop_words
 
+log = logging.getLogger(__name__)
+
 NIGHT_BATCH = 300
 TOPIC_BATCH = 1000
 TAG_BATCH = 1000
@@ -175,20 +179,29 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_lines(spark, base)
 
 
-def _landed(spark, base):
+def _landed(spark, base, table: str) -> DataFrame:
+    """Land the archive below the shared folder and read ``table`` back.
+
+    Without a configured shared folder nothing is written and the table is
+    returned as computed.
+    """
+    if shared_folder(spark) is None:
+        log.warning("no spark.checkpoint.dir set; %s not written", table)
+        lines = _lines(spark, base)
+        return decode_posts(lines) if table == "posts" else reject_bad_lines(lines)
     root = run_folder(spark, "landed-archive")
     land_archive(_lines(spark, base), f"{root}/posts", f"{root}/rejects")
-    return root
+    return spark.read.parquet(f"{root}/{table}")
 
 
 def decode_posts_job(spark, base):
     """Land the archive and return the posts table as written."""
-    return spark.read.parquet(f"{_landed(spark, base)}/posts")
+    return _landed(spark, base, "posts")
 
 
 def reject_bad_lines_job(spark, base):
     """Land the archive and return the quarantine table as written."""
-    return spark.read.parquet(f"{_landed(spark, base)}/rejects")
+    return _landed(spark, base, "rejects")
 
 
 def assign_count_batches_job(spark, base):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from burstscope.operators import twomeans
 from burstscope.operators.kmeans import kmeans_cost_by_k
 from burstscope.operators.series import hourly_from_reports, rebin_reports, zero_fill
-from burstscope.session import run_folder
+from burstscope.session import run_folder, shared_folder
 from burstscope.sources.libsvm import write_libsvm_series
 from burstscope.sources.tables import read_table
 
@@ -83,7 +83,9 @@ def _r(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rebin_counts_job(spark, base):
-    return rebin_counts(_r(spark, base), libsvm_dir=run_folder(spark, "rebinned-libsvm"))
+    """Rebin, and write the LibSVM series below the shared folder when one is set."""
+    folder = run_folder(spark, "rebinned-libsvm") if shared_folder(spark) else None
+    return rebin_counts(_r(spark, base), libsvm_dir=folder)
 
 
 def cluster_count_series_job(spark, base):

@@ -60,6 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
                        "executor can reach")
 
 
+def shared_folder(spark: SparkSession) -> str | None:
+    """The checkpoint root when one is configured, else None."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return None
+
+
 def cut_lineage(df):
     """Materialise a small intermediate table that several steps read.
 
