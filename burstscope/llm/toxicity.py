@@ -8,10 +8,8 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +32,7 @@ class Link:
     bias: float
     weights: dict[str, float]
     earlier: tuple[float, ...]
+    threshold: float = 0.5
 
 
 def word_features(word: str) -> list[str]:
@@ -85,15 +84,62 @@ def telling_features(train: DataFrame, categories: Sequence[str], per_category:
     return list(chosen)
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_labelled: int = 10_000,
-              per_category: int = 500, regularisation: float = 1e-3) -> list[Link]:
+def best_threshold(predictions: Sequence[tuple[float, int]]) -> float:
+    """The probability that parts both classes with the best F1 score.
+
+    Of equally good places it takes the widest gap between the log odds of
+    neighbouring predictions, and there the middle.
+    """
+    odds = sorted((math.log(max(p, 1e-12) / max(1 - p, 1e-12)), y) for p, y in predictions)
+    positives = hits = sum(y for _, y in odds)
+    best = (0.0, 0.0, 0.0)
+    for i, ((low, y), (high, _)) in enumerate(zip(odds, odds[1:])):
+        hits -= y
+        f1 = 2 * hits / (len(odds) - i - 1 + positives)
+        best = max(best, (round(f1, 9), high - low, (low + high) / 2))
+    return 1 / (1 + math.exp(-best[2]))
+
+
+def fit_linear(inputs: np.ndarray, marks: np.ndarray, penalty: float) -> np.ndarray:
+    """Weights and, last, the bias of a logistic regression, by Newton's method.
+
+    ``penalty`` per row weighs the squared weights of standardised inputs.
+    """
+    scale = np.append(np.maximum(inputs.std(axis=0), 1e-3), 1.0)
+    x = np.column_stack([inputs, np.ones(len(inputs))]) / scale
+    ridge = np.append(np.full(inputs.shape[1], penalty * len(x)), 1e-6)
+
+    def loss(w: np.ndarray) -> float:
+        return np.logaddexp(0, np.where(marks, -1, 1) * (x @ w)).sum() + ridge @ w ** 2 / 2
+
+    weights = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        gradient = x.T @ (p - marks) + ridge * weights
+        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(ridge), gradient)
+        before = loss(weights)
+        while loss(weights - step) > before and np.abs(step).max() > 1e-8:
+            step /= 2
+        weights = weights - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights / scale
+
+
+def predict(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(inputs @ weights[:-1] + weights[-1], -500, 500)))
+
+
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_labelled: int = 6_000,
+              per_category: int = 300, penalty: float = 1e-3) -> list[Link]:
     """Fit one linear classifier per category; each also sees the probabilities of those before it.
 
     Earlier probabilities of training rows are out of fold: they come from
     models that have not seen the row, as those of new documents do.
     ``labels`` has ``doc_id`` and a 0/1 column per category.  At most
     ``max_labelled`` fully labelled documents are used, drawn by a hash of
-    ``doc_id``.  A category with one class only gets that as its answer.
+    ``doc_id``; their features, not their texts, are fitted on the driver.  A
+    category with one class only gets that as its answer.
     """
     ship_package(docs.sparkSession)
     drawn = (labels.select("doc_id", *(F.col(c).cast("int").alias(c) for c in categories)).dropna()
@@ -101,46 +147,36 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], max
     # at most max_labelled rows of a few numbers
     train = staged(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled")
     features = telling_features(train, categories, per_category)
+    place = {f: i for i, f in enumerate(features)}
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = set(features)
         for batch in batches:
-            found = [sorted(known & text_features(text.as_py())) for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(batch[c] for c in categories), pa.array(found, pa.list_(pa.string()))],
-                ["doc_id", *categories, "found"])
+            found = [[place[f] for f in text_features(text.as_py()) if f in place] for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in categories), pa.array(found, pa.list_(pa.int32()))],
+                                             [*categories, "found"])
 
-    kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"`{c}` int" for c in categories)
-    rows = staged(train.mapInArrow(present, f"{kinds}, found array<string>"), "found")
-    if features:
-        rows = CountVectorizerModel.from_vocabulary(features, "found", "vector").setBinary(True).transform(rows)
-    rows = rows.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS))).cache()
+    kinds = ", ".join(f"`{c}` int" for c in categories)
+    rows = train.orderBy("doc_id").mapInArrow(present, f"{kinds}, found array<int>").collect()
+    inputs = np.zeros((len(rows), len(features)))
+    for i, row in enumerate(rows):
+        inputs[i, row["found"]] = 1
+    folds = np.arange(len(rows)) % FOLDS
 
     chain: list[Link] = []
     for category in categories:
-        inputs = ["vector", *(f"p_{link.category}" for link in chain)]
-        share = rows.agg(F.avg(category)).first()[0] or 0.0
-        if not features or not 0 < share < 1:
-            certain = 20.0 if share == 1 else -20.0 if share == 0 else math.log(share / (1 - share))
-            chain.append(Link(category, certain, {}, (0.0,) * len(chain)))
-            rows = rows.withColumn(f"p_{category}", F.lit(share))
-            continue
-        fitting = VectorAssembler(inputCols=inputs, outputCol="inputs").transform(rows)
-        model = LogisticRegression(featuresCol="inputs", labelCol=category, regParam=regularisation,
-                                   probabilityCol="probabilities", rawPredictionCol="raw",
-                                   predictionCol="predicted", maxIter=50)
-        fitted = model.fit(fitting)
-        weights = fitted.coefficients.toArray().tolist()
-        chain.append(Link(category, float(fitted.intercept),
-                          {f: w for f, w in zip(features, weights) if w}, tuple(weights[len(features):])))
-        if category != categories[-1]:
-            held_out = [model.fit(fitting.filter(F.col("fold") != k)).transform(fitting.filter(F.col("fold") == k))
-                        for k in range(FOLDS)]
-            scored = held_out[0]
-            for part in held_out[1:]:
-                scored = scored.unionByName(part)
-            rows = scored.withColumn(f"p_{category}", vector_to_array("probabilities")[1]).drop(
-                "inputs", "probabilities", "raw", "predicted")
+        marks = np.array([row[category] for row in rows], float)
+        share = (marks.sum() + 1e-9) / (len(marks) + 2e-9)
+        held_out = np.full(len(marks), share)
+        if features and all(len(set(marks[folds != k])) == 2 for k in range(FOLDS)):
+            for k in range(FOLDS):
+                held_out[folds == k] = predict(
+                    inputs[folds == k], fit_linear(inputs[folds != k], marks[folds != k], penalty))
+            weights = fit_linear(inputs, marks, penalty).tolist()
+        else:
+            weights = [0.0] * inputs.shape[1] + [math.log(share / (1 - share))]
+        chain.append(Link(category, weights[-1], dict(zip(features, weights)), tuple(weights[len(features):-1]),
+                          best_threshold(list(zip(held_out, marks)))))
+        inputs = np.column_stack([inputs, held_out])
     return chain
 
 
@@ -192,16 +228,17 @@ def score_documents(docs: DataFrame, chain: Sequence[Link]) -> DataFrame:
     return docs.mapInArrow(scored, f"{ROW} long, doc_id {kind}, " + ", ".join(f"`{n}` double" for n in names))
 
 
-def find_toxic(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def find_toxic(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """``ROW``, ``doc_id``, ``toxic``, ``p_toxic`` and ``p_low_quality`` for ``docs``.
 
     The chain first predicts low quality and then toxicity.  It is trained on
-    the documents ``labelled`` with the marks ``quality`` and ``toxic``.
+    the documents ``labelled`` with the marks ``quality`` and ``toxic``, and a
+    document is toxic above the threshold that served best out of fold.
     """
     marks = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     chain = fit_chain(labelled, marks, ["low_quality", "toxic"])
     return score_documents(docs, chain).select(
-        ROW, "doc_id", (F.col("p_toxic") > threshold).alias("toxic"), "p_toxic", "p_low_quality")
+        ROW, "doc_id", (F.col("p_toxic") > chain[-1].threshold).alias("toxic"), "p_toxic", "p_low_quality")
 
 
 def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
