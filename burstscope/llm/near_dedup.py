@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -147,35 +147,32 @@ def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 def find_links(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     """Links ``a``, ``b`` that join every group of near duplicates among the rows of ``sketches``.
 
-    Rows that share a sketch form a bucket.  Its most central row, the one
-    that shares most sketches with others, leads it and is compared with the
-    rest.  Edited copies of one text differ less from it than from each
-    other, so a few comparisons per row connect a group of any size.  Rows
-    unlike their leader stay, elect a new one, and so on until a round finds
-    no link.
+    Rows that share a sketch form a bucket.  Two of them lead it and are
+    compared with the rest: the most central, which shares most sketches with
+    others, and one by chance.  Edited copies of one text differ less from it
+    than from each other, so the central row connects a group of any size with
+    a few comparisons per row; copies of an edited copy share sketches that
+    only they have, and meet there.
     """
     keys = sketches.select(ROW, "n_kmers", "minima", F.explode(F.array_distinct("sketches")).alias("sketch"))
     shared = keys.groupBy("sketch").agg(F.count("*").alias("others")).filter("others > 1")
-    members = keys.join(shared, "sketch")
+    members = staged(keys.join(shared, "sketch"), "members")
     central = members.groupBy(ROW).agg(F.sum("others").alias("shares"))
-    members = staged(members.drop("others").join(central, ROW), "members")
-    texts = staged(docs.select(ROW, "text").join(members.select(ROW).distinct(), ROW, "left_semi"), "texts")
-
-    found: list[DataFrame] = []
-    while True:
-        leaders = members.groupBy("sketch").agg(
-            F.max(F.struct("shares", -F.col(ROW), "n_kmers", "minima")).alias("lead"), F.count("*").alias("rows")
-        ).filter("rows > 1").select("sketch", (-F.col("lead.col2")).alias("leader"),
-                                    F.col("lead.n_kmers").alias("n"), F.col("lead.minima").alias("m"))
-        led = members.join(leaders, "sketch").filter(F.col(ROW) != F.col("leader"))
-        pairs = led.filter(may_match(F.col("n_kmers"), F.col("n"), F.col("minima"), F.col("m"), least)).select(
-            F.col("leader").alias("a"), F.col(ROW).alias("b")).distinct()
-        links = staged(verify(pairs, texts, least), "links")
-        found.append(links)
-        if links.isEmpty():
-            return reduce(DataFrame.union, found)
-        members = staged(led.join(links, (F.col("leader") == F.col("a")) & (F.col(ROW) == F.col("b")), "left_anti")
-                         .select(*members.columns), "members")
+    members = members.join(central, ROW)
+    row = F.struct(F.col(ROW).alias("leader"), F.col("n_kmers").alias("n"), F.col("minima").alias("m"))
+    chance = F.xxhash64(ROW, F.pmod("sketch", F.lit(4)))
+    leaders = members.groupBy("sketch").agg(
+        F.max(F.struct("shares", F.xxhash64(ROW), row.alias("row")))["row"].alias("first"),
+        F.max(F.struct(chance, row.alias("row")))["row"].alias("second"))
+    leaders = leaders.select("sketch", F.inline(F.array("first", "second")))
+    pairs = members.join(leaders, "sketch").filter(
+        (F.col(ROW) != F.col("leader"))
+        & may_match(F.col("n_kmers"), F.col("n"), F.col("minima"), F.col("m"), least))
+    pairs = staged(pairs.select(F.least(ROW, "leader").alias("a"), F.greatest(ROW, "leader").alias("b"))
+                   .distinct(), "pairs")
+    involved = pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct()
+    texts = staged(docs.select(ROW, "text").join(involved, ROW, "left_semi"), "texts")
+    return verify(pairs, texts, least)
 
 
 def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
