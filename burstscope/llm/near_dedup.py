@@ -171,7 +171,8 @@ def find_links(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
     pairs = staged(pairs.select(F.least(ROW, "leader").alias("a"), F.greatest(ROW, "leader").alias("b"))
                    .distinct(), "pairs")
     involved = pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct()
-    texts = staged(docs.select(ROW, "text").join(involved, ROW, "left_semi"), "texts")
+    # the rows involved grow with the corpus, so they are never broadcast
+    texts = staged(docs.select(ROW, "text").join(involved.hint("merge"), ROW, "left_semi"), "texts")
     return verify(pairs, texts, least)
 
 
