@@ -38,8 +38,14 @@ def parse_wire_time(col: Column | str) -> Column:
 
 
 def utc_wall(ts: Column | str, zone: str = "UTC") -> Column:
-    """The instant as a wall-clock ``timestamp_ntz`` in ``zone`` (UTC by default)."""
-    return F.convert_timezone(None, F.lit(zone), _c(ts).cast("timestamp_ntz"))
+    """The instant as a wall-clock ``timestamp_ntz`` in ``zone`` (UTC by default).
+
+    It is counted from the epoch, not converted from the session's local time,
+    in which one hour occurs twice when clocks go back.
+    """
+    seconds = (F.unix_micros(_c(ts)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def hour_key(ts: Column | str, zone: str = "UTC") -> Column:

@@ -48,6 +48,7 @@ def kmeans_centers(model: KMeansModel, spark: SparkSession) -> DataFrame:
 def _min_costs(values: np.ndarray, max_k: int) -> list[float]:
     """Least within-cluster squared error for k = 1..max_k of sorted values."""
     x = np.sort(values.astype(float))
+    x -= x[0]  # squares of high counts lose no digits
     m = len(x)
     s1 = np.concatenate([[0.0], np.cumsum(x)])
     s2 = np.concatenate([[0.0], np.cumsum(x * x)])
@@ -67,7 +68,7 @@ def _min_costs(values: np.ndarray, max_k: int) -> list[float]:
             if len(i):
                 nxt[j] = np.min(best[i] + seg(i, j))
         best = nxt
-        costs.append(max(float(best[m]), 0.0) if np.isfinite(best[m]) else None)
+        costs.append(max(float(best[m]), 0.0) if np.isfinite(best[m]) else 0.0)
     return costs
 
 

@@ -25,10 +25,12 @@ def optimal_split(bins: DataFrame, key: str = "series", value: str = "n") -> Dat
     cost``.  A group with one distinct value has a null threshold, no high
     group and the cost of its single group (zero).
     """
-    vc = _value_counts(bins, key, value).withColumn("_x", F.col(value).cast("double"))
     before = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(key)
-    vc = (vc.withColumn("_lc", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    # Counted from the least value, so squares of high counts lose no digits.
+    vc = (_value_counts(bins, key, value)
+          .withColumn("_base", F.min(value).over(whole))
+          .withColumn("_x", (F.col(value) - F.col("_base")).cast("double")).withColumn("_lc", F.coalesce(F.sum("_c").over(before), F.lit(0)))
           .withColumn("_ls", F.coalesce(F.sum(F.col("_c") * F.col("_x")).over(before), F.lit(0.0)))
           .withColumn("_tc", F.sum("_c").over(whole))
           .withColumn("_ts", F.sum(F.col("_c") * F.col("_x")).over(whole))
@@ -41,11 +43,11 @@ def optimal_split(bins: DataFrame, key: str = "series", value: str = "n") -> Dat
     pick = Window.partitionBy(key).orderBy(F.round("cost", 6).asc(), F.col(value).desc())
     best = (cand.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1)
             .select(key, F.col(value).cast("long").alias("threshold"),
-                    (F.col("_ls") / F.col("_lc")).alias("low_mean"),
-                    (F.col("_hs") / F.col("_hc")).alias("high_mean"),
+                    (F.col("_ls") / F.col("_lc") + F.col("_base")).alias("low_mean"),
+                    (F.col("_hs") / F.col("_hc") + F.col("_base")).alias("high_mean"),
                     F.col("_hc").cast("long").alias("high_bins"),
                     F.col("_lc").cast("long").alias("low_bins"), "cost"))
-    single = (vc.groupBy(key).agg(F.count(F.lit(1)).alias("_d"), F.first("_x").alias("_x"),
+    single = (vc.groupBy(key).agg(F.count(F.lit(1)).alias("_d"), F.first(F.col(value).cast("double")).alias("_x"),
                                   F.first("_tc").alias("_tc"))
               .where(F.col("_d") == 1)
               .select(key, F.lit(None).cast("long").alias("threshold"),

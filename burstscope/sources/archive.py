@@ -19,8 +19,9 @@ from burstscope.functions.time import parse_wire_time
 
 log = logging.getLogger(__name__)
 
-LINE_SCHEMA = ("id variant, text variant, created_at variant, `delete` variant, "
-               "user variant, lang variant, _malformed string")
+LINE_SCHEMA = ("array<struct<id: variant, text: variant, created_at: variant, `delete`: variant, "
+               "user: variant, lang: variant>>")
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 POST_COLUMNS = ["file", "line_no", "post_id", "created_at", "text", "user_id",
@@ -42,17 +43,19 @@ def decode_lines(lines: DataFrame, value: str = "value", unescape: bool = True)
     # The parsed struct comes out of a one-row generator: filters on the
     # derived columns then stop above it instead of being pushed below and
     # re-parsing the JSON once per reference.
+    # The line is read as the only element of an array: a second object after
+    # the first would otherwise go unnoticed.
     clean = strip_line(F.col(value))
     parsed = F.struct(clean.alias("_clean"), F.from_json(
-        clean, LINE_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"}).alias("_j"))
+        F.concat(F.lit("["), clean, F.lit("]")), LINE_SCHEMA, STRICT_JSON).alias("_all"))
     df = lines.select(*lines.columns, F.inline(F.array(parsed)))
+    df = df.withColumn("_j", F.when(F.size("_all") == 1, F.get("_all", F.lit(0)))).drop("_all")
 
     def vtype(field: str):
         return F.expr(f"schema_of_variant(_j.`{field}`)")
 
     is_blank = F.col("_clean").rlike(r"^\s*$")
-    is_object = (F.col("_j").isNotNull() & F.col("_j._malformed").isNull()
-                 & F.col("_clean").rlike(r"(?s)^\s*\{.*\}\s*$"))
+    is_object = F.col("_j").isNotNull() & F.col("_clean").rlike(r"(?s)^\s*\{.*\}\s*$")
     has_id = F.coalesce(vtype("id").isin(*INTEGER_TYPES), F.lit(False))
     has_text = F.coalesce(vtype("text") == "STRING", F.lit(False))
     has_time = F.coalesce(vtype("created_at") == "STRING", F.lit(False))
@@ -134,7 +137,7 @@ def number_lines(lines: DataFrame, file_order: DataFrame | None = None,
     before = Window.orderBy(order_col, "file").rowsBetween(Window.unboundedPreceding, -1)
     stats = (stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
              .withColumn("_dense", (F.col("_lo") == 1) & (F.col("_hi") == F.col("_n")))
-             .select("file", "_offset", "_dense")).cache()
+             .select("file", "_offset", "_dense"))
     joined = lines.join(stats, "file")
     if stats.where(~F.col("_dense")).limit(1).count() == 0:
         out = joined.withColumn("ordinal", F.col("_offset") + F.col("line_no"))

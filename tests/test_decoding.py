@@ -126,3 +126,33 @@ def test_night_range_wraps_and_fold_case(spark):
     exact = {r.word: r.n for r in word_counts(tweets, wl).collect()}
     folded = {r.word: r.n for r in word_counts(tweets, wl, fold_case=True).collect()}
     assert exact["Alpha"] == 1 and exact["alpha"] == 1 and folded["alpha"] == 2
+
+
+def test_only_one_strict_object_per_line(spark):
+    # deliberately broken lines, made up for the test
+    good = '{"id": 1, "created_at": "Tue Jun 05 21:03:11 +0000 2029", "text": "a"}'
+    lines = [good, good + " " + good, good.replace('"', "'"), good.replace("1,", "NaN,", 1), good + "," + good]
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "file string, line_no long, value string")
+    got = {r.line_no: r.reason for r in decode_lines(df).collect()}
+    assert got == {0: None, 1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed"}
+
+
+def test_files_that_arrive_later_are_numbered(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    for n, file in enumerate(("a", "b"), 1):
+        spark.createDataFrame([(file, i, "x") for i in range(1, 4)], "file string, line_no long, value string"
+                              ).write.mode("append").parquet(path)
+        got = number_lines(spark.read.parquet(path)).select("ordinal").collect()
+        assert sorted(r.ordinal for r in got) == list(range(1, 3 * n + 1))
+
+
+def test_utc_hours_when_local_clocks_go_back(spark):
+    from pyspark.sql import functions as F
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        keys = spark.createDataFrame([(1888464600,), (1888468200,), (-1,)], "s long").select(
+            hour_key(F.timestamp_seconds("s")).alias("k")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert int(keys[1].k) == int(keys[0].k) + 1 and keys[2].k == "1969123123"

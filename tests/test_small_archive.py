@@ -13,16 +13,16 @@ import pytest
 from burstscope.plans import archive as A
 
 POSTS = [
-    (1, "Mon Feb 03 00:10:00 +0000 2020", "RT Le #SuperBowl à Miami #superbowl"),
-    (2, "Mon Feb 03 00:50:00 +0000 2020", "Shakira\n#SUPERBOWLLIV  shakira "),
-    (3, "Mon Feb 03 04:59:59 +0000 2020", "C’est le #SuperBowl! Shakira"),
-    (4, "Mon Feb 03 05:00:00 +0000 2020", "#superbowltf1 ÊTRE Miami"),
-    (5, "Sun Feb 02 23:30:00 +0000 2020", "Super Bowl demain"),
-    (6, "Mon Feb 03 00:30:00 +0100 2020", "#SuperBowl2020 !"),
+    (1, "Mon Feb 03 00:10:00 +0000 2020", "VIA Le #Lantern à Velport #lantern"),
+    (2, "Mon Feb 03 00:50:00 +0000 2020", "Orlina\n#LANTERNXII  orlina "),
+    (3, "Mon Feb 03 04:59:59 +0000 2020", "Voilà le #Lantern! Orlina"),
+    (4, "Mon Feb 03 05:00:00 +0000 2020", "#lanternlive ÊTRE Velport"),
+    (5, "Sun Feb 02 23:30:00 +0000 2020", "Lan tern demain"),
+    (6, "Mon Feb 03 00:30:00 +0100 2020", "#Lantern2020 !"),
 ]
 BAD = ["{bad", "", '{"delete":{"status":{"id":1}}}']
-TAGS = ["#SuperBowl2020", "#SuperBowl", "#SuperBowlLIV", "#SuperBowlnaESPN", "#superbowltf1"]
-NOISE = ["RT", "c'est", "C’est", ",", ":", "-", "?", "!", "&", "(", ")", ""]
+TAGS = ["#Lantern", "#lanternlive", "#Lantern2020", "#LanternXII"]
+NOISE = ["VIA", "Voilà", "~~", "!", ""]
 
 
 @pytest.fixture()
@@ -33,8 +33,8 @@ def tables(spark):
     words = [("stop", 1, "le\r"), ("stop", 2, "à\r"), ("stop", 3, "être")] + \
         [("noise", i + 1, w) for i, w in enumerate(NOISE)]
     words_df = spark.createDataFrame(words, "list_name string, line_no long, line string")
-    tags_df = spark.createDataFrame([("#superbowl", t) for t in TAGS], "series string, tag string")
-    topics_df = spark.createDataFrame([("superbowl", "superbowl")], "topic string, pattern string")
+    tags_df = spark.createDataFrame([("#lantern", t) for t in TAGS], "series string, tag string")
+    topics_df = spark.createDataFrame([("lantern", "lantern")], "topic string, pattern string")
     return lines_df, words_df, tags_df, topics_df
 
 
@@ -47,17 +47,17 @@ def test_hourly_tags(tables):
 def test_night_words(tables):
     lines, words, _, _ = tables
     got = Counter({r.word: r.n for r in A.sliding_word_counts(lines, words, batch_size=300).collect()})
-    assert got == Counter({"Shakira": 2, "#SUPERBOWLLIV": 1, "#SuperBowl": 1, "#SuperBowl!": 1,
-                           "#superbowl": 1, "Miami": 1, "shakira": 1})
+    assert got == Counter({"Orlina": 2, "#LANTERNXII": 1, "#Lantern": 1, "#Lantern!": 1,
+                           "#lantern": 1, "Velport": 1, "orlina": 1})
 
 
 def test_topic_words(tables):
     lines, words, _, topics = tables
     stop_only = words.where("list_name = 'stop'")
     got = {r.word: r.n for r in A.topic_top_words(lines, topics, stop_only, k=100).collect()}
-    assert got == {"Miami": 2, "Shakira": 2, "": 1, "!": 1, "#SUPERBOWLLIV": 1, "#SuperBowl": 1,
-                   "#SuperBowl!": 1, "#SuperBowl2020": 1, "#superbowl": 1, "#superbowltf1": 1,
-                   "C’est": 1, "RT": 1, "shakira": 1}
+    assert got == {"Velport": 2, "Orlina": 2, "": 1, "!": 1, "#LANTERNXII": 1, "#Lantern": 1,
+                   "#Lantern!": 1, "#Lantern2020": 1, "#lantern": 1, "#lanternlive": 1,
+                   "Voilà": 1, "VIA": 1, "orlina": 1}
 
 
 def test_bad_lines_rejected(tables):

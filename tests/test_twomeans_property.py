@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -68,3 +70,19 @@ def test_silhouette_matches_brute_force(spark, series):
             assert got[f"s{i}"] is None
         else:
             assert abs(got[f"s{i}"] - want) < 1e-9
+
+
+def test_high_counts_split_exactly(spark):
+    from fractions import Fraction
+    rng = random.Random(9)
+    series = {f"s{i}": [10 ** 9 + rng.randint(0, 60) for _ in range(40)] for i in range(20)}
+    bins = spark.createDataFrame([(k, v) for k, vs in series.items() for v in vs], "series string, n long")
+    got = {r.series: r.threshold for r in twomeans.optimal_split(bins).collect()}
+
+    def cost(part):
+        return sum(Fraction(v) ** 2 for v in part) - Fraction(sum(part)) ** 2 / len(part)
+
+    for name, values in series.items():
+        splits = {t: cost([v for v in values if v < t]) + cost([v for v in values if v >= t])
+                  for t in sorted(set(values))[1:]}
+        assert splits[got[name]] == min(splits.values())
