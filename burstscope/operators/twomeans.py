@@ -25,10 +25,16 @@ def optimal_split(bins: DataFrame, key: str = "series", value: str = "n") -> Dat
     cost``.  A group with one distinct value has a null threshold, no high
     group and the cost of its single group (zero).
     """
+    return split_counted(_value_counts(bins, key, value), key, value)
+
+
+def split_counted(counts: DataFrame, key: str = "series", value: str = "n") -> DataFrame:
+    """``optimal_split`` of values already counted: one row per group and value, ``_c`` times."""
     before = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(key)
+    kind = "double" if counts.schema[value].dataType.typeName() == "double" else "long"
     # Counted from the least value, so squares of high counts lose no digits.
-    vc = (_value_counts(bins, key, value)
+    vc = (counts
           .withColumn("_base", F.min(value).over(whole))
           .withColumn("_x", (F.col(value) - F.col("_base")).cast("double")).withColumn("_lc", F.coalesce(F.sum("_c").over(before), F.lit(0)))
           .withColumn("_ls", F.coalesce(F.sum(F.col("_c") * F.col("_x")).over(before), F.lit(0.0)))
@@ -42,7 +48,7 @@ def optimal_split(bins: DataFrame, key: str = "series", value: str = "n") -> Dat
     cand = vc.where(F.col("_lc") > 0).withColumn("cost", F.greatest(cost, F.lit(0.0)))
     pick = Window.partitionBy(key).orderBy(F.round("cost", 6).asc(), F.col(value).desc())
     best = (cand.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1)
-            .select(key, F.col(value).cast("long").alias("threshold"),
+            .select(key, F.col(value).cast(kind).alias("threshold"),
                     (F.col("_ls") / F.col("_lc") + F.col("_base")).alias("low_mean"),
                     (F.col("_hs") / F.col("_hc") + F.col("_base")).alias("high_mean"),
                     F.col("_hc").cast("long").alias("high_bins"),
@@ -50,7 +56,7 @@ def optimal_split(bins: DataFrame, key: str = "series", value: str = "n") -> Dat
     single = (vc.groupBy(key).agg(F.count(F.lit(1)).alias("_d"), F.first(F.col(value).cast("double")).alias("_x"),
                                   F.first("_tc").alias("_tc"))
               .where(F.col("_d") == 1)
-              .select(key, F.lit(None).cast("long").alias("threshold"),
+              .select(key, F.lit(None).cast(kind).alias("threshold"),
                       F.col("_x").alias("low_mean"), F.lit(None).cast("double").alias("high_mean"),
                       F.lit(0).cast("long").alias("high_bins"), F.col("_tc").cast("long").alias("low_bins"),
                       F.lit(0.0).alias("cost")))

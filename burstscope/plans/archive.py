@@ -20,17 +20,13 @@ from burstscope.operators.tokens import explode_tokens, match_tracked_tags, remo
 from burstscope.operators.topics import about_topics
 from burstscope.plans.formats import (
     count_series_line, mention_line, top_word_line, topic_word_line)
-import logging
-
-from burstscope.session import run_folder, shared_folder
+from burstscope.session import run_folder
 from burstscope.sources.archive import (
     POST_COLUMNS, archive_posts, assign_batches, decode_lines, decode_strict, listed_files_report,
-    log_missing_files, number_lines, reject_lines)
+    log_missing_files, number_lines, read_listed_lines, reject_lines)
 from burstscope.sources.tables import read_lines, read_table
 from burstscope.sources.word_lists import drop_words, stop_words
 
-log = logging.getLogger(__name__)
-
 NIGHT_BATCH = 300
 TOPIC_BATCH = 1000
 TAG_BATCH = 1000
@@ -77,6 +73,16 @@ def read_listed_archives(manifest: DataFrame, lines: DataFrame, log_missing: boo
     return report
 
 
+def listed_archive_lines(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of all listed files as one sequence in list order; missing files are logged.
+
+    ``lines`` is the archive table, or raw text files read by
+    ``sources.files.read_listed_archive_files``.
+    """
+    log_missing_files(listed_files_report(manifest, lines))
+    return read_listed_lines(manifest, lines).select("ordinal", "file", "line_no", "value")
+
+
 def batched_posts(lines: DataFrame, batch_size: int, drop_last: bool = False) -> DataFrame:
     """Posts (text and time required) with the batch of their line."""
     numbered = assign_batches(number_lines(lines), batch_size, drop_last=drop_last)
@@ -180,15 +186,7 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _landed(spark, base, table: str) -> DataFrame:
-    """Land the archive below the shared folder and read ``table`` back.
-
-    Without a configured shared folder nothing is written and the table is
-    returned as computed.
-    """
-    if shared_folder(spark) is None:
-        log.warning("no spark.checkpoint.dir set; %s not written", table)
-        lines = _lines(spark, base)
-        return decode_posts(lines) if table == "posts" else reject_bad_lines(lines)
+    """Land the archive below the shared folder and read ``table`` back."""
     root = run_folder(spark, "landed-archive")
     land_archive(_lines(spark, base), f"{root}/posts", f"{root}/rejects")
     return spark.read.parquet(f"{root}/{table}")
@@ -213,6 +211,10 @@ def read_listed_archives_job(spark, base):
                                 log_missing=True)
 
 
+def listed_archive_lines_job(spark, base):
+    return listed_archive_lines(read_table(spark, base, "archive_manifest"), _lines(spark, base))
+
+
 def hourly_tag_counts_job(spark, base):
     return hourly_tag_counts(_lines(spark, base), read_table(spark, base, "tracked_tags"))
 

@@ -59,6 +59,29 @@ def topic_posts(tweets: DataFrame, topics: DataFrame) -> DataFrame:
     return about_topics(tweets, topics).select("topic", "tweet_id", "ingested_at")
 
 
+def related_hashtags(tweets: DataFrame, tracked_tags: DataFrame) -> DataFrame:
+    """Untracked hashtags in the posts of each series, and their share in all posts that have them.
+
+    Posts without a tracked tag are only counted per hashtag; the others carry
+    their hashtags along, so no post is joined to itself.
+    """
+    posts = tweets if "_row" in tweets.columns else tweets.withColumn("_row", F.monotonically_increasing_id())
+    tokens = F.array_distinct(F.split(F.lower(F.translate("text", "\n", " ")), " ", -1))
+    posts = (posts.where(F.col("text").isNotNull()).select("_row", tokens.alias("_tokens"))
+             .withColumn("_tags", F.filter("_tokens", lambda t: t.startswith("#"))))
+    tracked = tracked_tags.select(F.lower("tag").alias("hashtag")).distinct()
+
+    def counts(rows: DataFrame, group: list[str], name: str) -> DataFrame:
+        found = rows.select(*group, F.explode("_tags").alias("hashtag"))
+        return (found.groupBy(*group, "hashtag").agg(F.count(F.lit(1)).alias(name))
+                .join(tracked, "hashtag", "left_anti"))
+
+    members = match_tracked_tags(posts.select("_row", "_tags", F.explode("_tokens").alias("token")), tracked_tags)
+    members = members.groupBy("_row", "series").agg(F.first("_tags").alias("_tags"))
+    return counts(members, ["series"], "shared").join(counts(posts, [], "total"), "hashtag").select(
+        "series", "hashtag", "shared", "total", (F.col("shared") / F.col("total")).alias("share"))
+
+
 def tracked_tag_occurrences(tweets: DataFrame, tracked_tags: DataFrame) -> DataFrame:
     posts = timed_posts(tweets).withColumn("hour_key", hour_key("created_ts"))
     toks = explode_tokens(posts, ["tweet_id", "hour_key"])
@@ -257,6 +280,10 @@ def night_posts_job(spark, base):
     return night_posts(_t(spark, base))
 
 
+def related_hashtags_job(spark, base):
+    return related_hashtags(read_tweets(spark, base, row_id=True), read_table(spark, base, "tracked_tags"))
+
+
 def topic_posts_job(spark, base):
     return topic_posts(_t(spark, base), read_table(spark, base, "topics"))
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from burstscope.operators import twomeans
 from burstscope.operators.kmeans import kmeans_cost_by_k
 from burstscope.operators.series import hourly_from_reports, rebin_reports, zero_fill
-from burstscope.session import run_folder, shared_folder
-from burstscope.sources.libsvm import write_libsvm_series
+from burstscope.session import run_folder
+from burstscope.sources.libsvm import read_libsvm_series, write_libsvm_series
 from burstscope.sources.tables import read_table
 
 
@@ -38,6 +38,19 @@ def cluster_count_series(reports: DataFrame) -> DataFrame:
     return twomeans.assign_clusters(bins, split).select("series", "bin", "hour_key", "n", "cluster")
 
 
+def cluster_libsvm_series(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the LibSVM files at ``path`` with its cluster of low or high counts.
+
+    Each series is split by its feature alone: ``series``, ``label``,
+    ``count``, ``cluster`` (0 low, 1 high) and ``center``.
+    """
+    rows = read_libsvm_series(spark, path)
+    split = twomeans.optimal_split(rows, value="count")
+    centers = twomeans.cluster_centers(split).select("series", "cluster", "center")
+    return twomeans.assign_clusters(rows, split, value="count").join(centers, ["series", "cluster"]).select(
+        "series", "label", "count", "cluster", "center")
+
+
 def cluster_centers(reports: DataFrame) -> DataFrame:
     return twomeans.cluster_centers(twomeans.optimal_split(report_bins(reports)))
 
@@ -83,9 +96,8 @@ def _r(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rebin_counts_job(spark, base):
-    """Rebin, and write the LibSVM series below the shared folder when one is set."""
-    folder = run_folder(spark, "rebinned-libsvm") if shared_folder(spark) else None
-    return rebin_counts(_r(spark, base), libsvm_dir=folder)
+    """Rebin, and write the LibSVM series below the shared folder."""
+    return rebin_counts(_r(spark, base), libsvm_dir=run_folder(spark, "rebinned-libsvm"))
 
 
 def cluster_count_series_job(spark, base):

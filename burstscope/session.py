@@ -60,28 +60,14 @@ def checkpoint_root(spark: SparkSession) -> str:
                        "executor can reach")
 
 
-def shared_folder(spark: SparkSession) -> str | None:
-    """The checkpoint root when one is configured, else None."""
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        return None
-
-
 def cut_lineage(df):
-    """Materialise a small intermediate table that several steps read.
+    """Write a small intermediate table that several steps read, and read it back.
 
-    With a checkpoint folder it is written there as a Parquet table and read
-    back, which cuts the lineage in one job, so a lost executor does not
-    recompute the full scan behind it; without one it is cached.
+    A lost executor then costs a reread, not the full scan behind the table.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None):
-        path = run_folder(spark, "table")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-    return df.cache()
+    path = run_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
