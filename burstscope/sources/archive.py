@@ -117,6 +117,10 @@ def decode_strict(lines: DataFrame) -> DataFrame:
     return df.where(F.coalesce(checked, F.lit(True))).select(*POST_COLUMNS)
 
 
+# Line numbers per block when files with gaps are numbered.
+BLOCK = 100_000
+
+
 def number_lines(lines: DataFrame, file_order: DataFrame | None = None,
                  order_col: str = "file") -> DataFrame:
     """Add ``ordinal``: 1, 2, ... over the lines of all files in read order.
@@ -125,8 +129,9 @@ def number_lines(lines: DataFrame, file_order: DataFrame | None = None,
     a column of ``file_order``, which then also restricts the files read).
     Lines within a file follow ``line_no``.  The offsets come from a small
     per-file aggregate, so the lines themselves are never shuffled or
-    sorted when line numbers are dense (1..n in every file); otherwise the
-    files with gaps are ranked by a window partitioned by file.
+    sorted when line numbers are dense (1..n in every file).  With gaps,
+    lines are ranked inside blocks of ``BLOCK`` line numbers, and counts of
+    the earlier blocks are added, so a large file is spread over many tasks.
     """
     stats = lines.groupBy("file").agg(F.count(F.lit(1)).alias("_n"),
                                       F.min("line_no").alias("_lo"),
@@ -142,9 +147,14 @@ def number_lines(lines: DataFrame, file_order: DataFrame | None = None,
     if stats.where(~F.col("_dense")).limit(1).count() == 0:
         out = joined.withColumn("ordinal", F.col("_offset") + F.col("line_no"))
     else:
-        within = Window.partitionBy("file").orderBy("line_no")
-        out = joined.withColumn("ordinal", F.col("_offset") + F.row_number().over(within))
-    return out.drop("_offset", "_dense")
+        joined = joined.withColumn("_block", F.floor(F.col("line_no") / BLOCK))
+        earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = (joined.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+                  .select("file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier")))
+        within = Window.partitionBy("file", "_block").orderBy("line_no")
+        out = joined.join(blocks, ["file", "_block"]).withColumn(
+            "ordinal", F.col("_offset") + F.col("_earlier") + F.row_number().over(within))
+    return out.drop("_offset", "_dense", "_block", "_earlier")
 
 
 def assign_batches(numbered: DataFrame, batch_size: int, drop_last: bool = False) -> DataFrame:

@@ -68,9 +68,14 @@ def test_night_and_topic_row_batches(spark, archive):
         time.sleep(0.05)
     S.night_trending_words_stream(archive_line_stream(spark, landing), words, f"{root}/night", f"{root}/c1")
     S.topic_top_words_stream(archive_line_stream(spark, landing), topics, words, f"{root}/topic", f"{root}/c2")
+    # windows and batches are ranked as they close, the last ones at the end of the input
+    early = rows(S.topic_top_words_result(spark, f"{root}/topic"))
+    S.finish_rankings(spark, f"{root}/night", S.NIGHT_GROUP)
+    S.finish_rankings(spark, f"{root}/topic", S.TOPIC_GROUP)
     night = S.night_trending_words_result(spark, f"{root}/night")
     assert rows(night) == rows(A.night_trending_words(lines, words).select(*night.columns))
     topic = S.topic_top_words_result(spark, f"{root}/topic")
+    assert early and early < rows(topic)
     assert rows(topic) == rows(A.topic_top_words(lines, topics, words).select(*topic.columns))
 
 
