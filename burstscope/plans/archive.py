@@ -31,6 +31,8 @@ NIGHT_BATCH = 300
 TOPIC_BATCH = 1000
 TAG_BATCH = 1000
 BIN_SECONDS = 3600
+LANDED_SCHEMA = ("file string, line_no bigint, post_id bigint, created_at timestamp, text string, user_id bigint, "
+                 "user_name string, screen_name string, lang string, reason string, value string, rejected boolean")
 
 
 def decode_posts(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -42,23 +44,34 @@ def reject_bad_lines(lines: DataFrame) -> DataFrame:
     return reject_lines(lines)
 
 
-def land_archive(lines: DataFrame, posts_path: str, rejects_path: str, strict: bool = False) -> None:
-    """Write the typed posts table and the quarantine table of an archive.
+def land_archive(lines: DataFrame, path: str, strict: bool = False) -> None:
+    """Decode an archive once and write it as one table in two parts.
 
-    The lines are decoded once (persisted) and split into the two tables;
-    with ``strict`` the job fails at the first line that is not a post.
+    ``landed_posts`` reads the typed posts and ``landed_rejects`` the quarantined
+    lines; each reads its own part only.  With ``strict`` the job fails at the
+    first line that is not a post.
     """
-    decoded = decode_lines(lines).persist()
-    try:
-        if strict:
-            decode_strict(lines).write.mode("overwrite").parquet(posts_path)
-        else:
-            decoded.where(F.col("reason").isNull()).select(*POST_COLUMNS) \
-                .write.mode("overwrite").parquet(posts_path)
-        decoded.where(F.col("reason").isNotNull()).select("file", "line_no", "reason", "value") \
-            .write.mode("overwrite").parquet(rejects_path)
-    finally:
-        decoded.unpersist()
+    if strict:
+        decoded = decode_strict(lines).withColumns({"reason": F.lit(None).cast("string"),
+                                                    "value": F.lit(None).cast("string")})
+    else:
+        decoded = decode_lines(lines)
+    rejected = F.col("reason").isNotNull()
+    (decoded.select(*POST_COLUMNS, "reason", F.when(rejected, F.col("value")).alias("value"),
+                    rejected.alias("rejected"))
+     .write.mode("overwrite").partitionBy("rejected").parquet(path))
+
+
+def _landed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LANDED_SCHEMA).parquet(path)
+
+
+def landed_posts(spark: SparkSession, path: str) -> DataFrame:
+    return _landed(spark, path).where("not rejected").select(*POST_COLUMNS)
+
+
+def landed_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return _landed(spark, path).where("rejected").select("file", "line_no", "reason", "value")
 
 
 def assign_count_batches(lines: DataFrame, batch_size: int = TAG_BATCH) -> DataFrame:
@@ -185,21 +198,21 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_lines(spark, base)
 
 
-def _landed(spark, base, table: str) -> DataFrame:
-    """Land the archive below the shared folder and read ``table`` back."""
-    root = run_folder(spark, "landed-archive")
-    land_archive(_lines(spark, base), f"{root}/posts", f"{root}/rejects")
-    return spark.read.parquet(f"{root}/{table}")
+def _land(spark: SparkSession, base: str) -> str:
+    """Land the archive below the shared folder; returns where."""
+    path = run_folder(spark, "landed-archive")
+    land_archive(_lines(spark, base), path)
+    return path
 
 
 def decode_posts_job(spark, base):
     """Land the archive and return the posts table as written."""
-    return _landed(spark, base, "posts")
+    return landed_posts(spark, _land(spark, base))
 
 
 def reject_bad_lines_job(spark, base):
     """Land the archive and return the quarantine table as written."""
-    return _landed(spark, base, "rejects")
+    return landed_rejects(spark, _land(spark, base))
 
 
 def assign_count_batches_job(spark, base):

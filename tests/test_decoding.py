@@ -9,7 +9,7 @@ import pytest
 
 from burstscope.functions.text import split_tokens, strip_line, unescape_entities
 from burstscope.functions.time import hour_key, parse_wire_time, utc_hour
-from burstscope.plans.archive import land_archive
+from burstscope.plans.archive import land_archive, landed_posts, landed_rejects
 from burstscope.sources.archive import decode_lines, decode_strict, number_lines
 from burstscope.sources.word_lists import drop_words, load_word_lists
 
@@ -54,9 +54,11 @@ def test_strict_mode_fails(lines):
 
 def test_land_archive_writes_both_tables(spark, lines):
     root = tempfile.mkdtemp(prefix="land-")
-    land_archive(lines, f"{root}/posts", f"{root}/rejects")
-    assert spark.read.parquet(f"{root}/posts").count() == 1
-    assert spark.read.parquet(f"{root}/rejects").count() == 9
+    land_archive(lines, root)
+    assert landed_posts(spark, root).count() == 1
+    assert landed_rejects(spark, root).count() == 9
+    land_archive(lines.limit(0), root)
+    assert landed_posts(spark, root).isEmpty() and landed_rejects(spark, root).isEmpty()
 
 
 def test_tokens_follow_java_split(spark):
