@@ -119,8 +119,13 @@ def test_tweet_streams(spark):
     S.event_time_tag_counts_stream(tweet_stream(spark, landing), tags, f"{root}/closed", f"{root}/c3")
     closed = spark.read.parquet(f"{root}/closed")
     full = {(r.series, r.hour_key): r.n for r in want.collect()}
-    for r in closed.collect():
-        assert r.n <= full[(r.series, r.hour_key)]
+    closed = closed.collect()
+    assert closed and all(r.n <= full[(r.series, r.hour_key)] for r in closed)
+    # The table itself as a stream: one batch, so no post is late for a closed hour.
+    S.event_time_tag_counts_stream(tweet_stream(spark, f"{base}/tweets.parquet", files_per_trigger=None),
+                                   tags, f"{root}/whole", f"{root}/c4")
+    whole = spark.read.parquet(f"{root}/whole").collect()
+    assert whole and all(r.n == full[(r.series, r.hour_key)] for r in whole)
 
 
 def test_feed_and_landing_restart_exactly_once(spark, archive):
