@@ -131,49 +131,85 @@ def _recent_kmers(text: str) -> np.ndarray:
 
 
 def verify(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs ``a``, ``b`` of rows whose texts align with a similarity of ``least`` or more."""
+    """The ``pairs`` of rows ``a`` and ``b`` whose texts align with a similarity of ``least`` or more."""
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = [aligned_similarity(_recent_kmers(a.as_py()), _recent_kmers(b.as_py()), least) > 0
                        for a, b in zip(batch["text_a"], batch["text_b"])]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            yield batch.select(["a", "b", "class_a", "class_b"]).filter(pa.array(similar, pa.bool_()))
 
-    return (pairs.select("a", "b")
-            .join(texts.select(F.col(ROW).alias("b"), F.col("text").alias("text_b")), "b")
+    return (pairs.join(texts.select(F.col(ROW).alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col(ROW).alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(aligned, "a long, b long"))
+            .select("a", "b", "class_a", "class_b", "text_a", "text_b")
+            .mapInArrow(aligned, "a long, b long, class_a long, class_b long"))
 
 
-def find_links(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
-    """Links ``a``, ``b`` that join every group of near duplicates among the rows of ``sketches``.
+def elect_leaders(members: DataFrame, slots: int) -> DataFrame:
+    """``sketch`` and ``leaders`` of the buckets that hold more than one class.
 
-    Rows that share a sketch form a bucket.  Two of them lead it and are
-    compared with the rest: the most central, which shares most sketches with
-    others, and one by chance.  Edited copies of one text differ less from it
-    than from each other, so the central row connects a group of any size with
-    a few comparisons per row; copies of an edited copy share sketches that
-    only they have, and meet there.
+    The rows of a bucket are dealt over ``slots``.  Each slot elects its most
+    central row and one of its youngest class.  Classes are named by their
+    smallest row, so that one is mostly small and not the class of the first.
     """
-    keys = sketches.select(ROW, "n_kmers", "minima", F.explode(F.array_distinct("sketches")).alias("sketch"))
+    row = F.struct(ROW, "class", "n_kmers", "minima").alias("row")
+    chance = F.xxhash64(F.lit(slots), ROW)
+    elected = members.groupBy("sketch", F.pmod(F.xxhash64(ROW), F.lit(slots)).alias("slot")).agg(
+        F.max(F.struct("shares", chance, row))["row"].alias("central"),
+        F.max(F.struct("class", chance, row))["row"].alias("young"),
+        F.min("class").alias("oldest"))
+    return elected.groupBy("sketch").agg(
+        F.flatten(F.collect_list(F.array_distinct(F.array("central", "young")))).alias("leaders"),
+        F.min("oldest").alias("oldest"), F.max("young.class").alias("youngest")
+    ).filter("oldest < youngest").select("sketch", "leaders")
+
+
+def find_classes(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """``node`` and ``component``: the class of each row of ``sketches`` that shares a sketch with another.
+
+    Rows that share a sketch form a bucket.  Its leaders are compared with all
+    its rows of other classes, links join the classes, and the leaders leave.
+    The rest elects new leaders, more each time, until it is of one class.  So
+    any two rows of a bucket end in one class or have been compared.  Edited
+    copies of one text differ less from it than from each other, so a central
+    leader connects most groups with a few comparisons per row; groups
+    without a central text take more rounds.
+    """
+    keys = sketches.select(ROW, F.explode(F.array_distinct("sketches")).alias("sketch"))
     shared = keys.groupBy("sketch").agg(F.count("*").alias("others")).filter("others > 1")
     members = staged(keys.join(shared, "sketch"), "members")
     central = members.groupBy(ROW).agg(F.sum("others").alias("shares"))
-    members = members.join(central, ROW)
-    row = F.struct(F.col(ROW).alias("leader"), F.col("n_kmers").alias("n"), F.col("minima").alias("m"))
-    chance = F.xxhash64(ROW, F.pmod("sketch", F.lit(4)))
-    leaders = members.groupBy("sketch").agg(
-        F.max(F.struct("shares", F.xxhash64(ROW), row.alias("row")))["row"].alias("first"),
-        F.max(F.struct(chance, row.alias("row")))["row"].alias("second"))
-    leaders = leaders.select("sketch", F.inline(F.array("first", "second")))
-    pairs = members.join(leaders, "sketch").filter(
-        (F.col(ROW) != F.col("leader"))
-        & may_match(F.col("n_kmers"), F.col("n"), F.col("minima"), F.col("m"), least))
-    pairs = staged(pairs.select(F.least(ROW, "leader").alias("a"), F.greatest(ROW, "leader").alias("b"))
-                   .distinct(), "pairs")
-    involved = pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct()
-    # the rows involved grow with the corpus, so they are never broadcast
-    texts = staged(docs.select(ROW, "text").join(involved.hint("merge"), ROW, "left_semi"), "texts")
-    return verify(pairs, texts, least)
+    rows = staged(sketches.select(ROW, "n_kmers", "minima", F.col(ROW).alias("class")).join(central, ROW), "rows")
+    members = members.select("sketch", ROW)
+    compared: list[DataFrame] = []
+    slots = 1
+    while True:
+        placed = members.join(rows, ROW)
+        rivals = F.filter("leaders", lambda leader: (leader["class"] != F.col("class")) & may_match(
+            F.col("n_kmers"), leader["n_kmers"], F.col("minima"), leader["minima"], least))
+        led = staged(placed.join(elect_leaders(placed, slots), "sketch").select(
+            "sketch", ROW, "class", F.transform(rivals, lambda r: F.struct(r[ROW], r["class"])).alias("rivals"),
+            F.exists("leaders", lambda leader: leader[ROW] == F.col(ROW)).alias("leads")), "led")
+        if led.isEmpty():
+            return rows.select(F.col(ROW).alias("node"), F.col("class").alias("component"))
+        ends = led.select(F.struct(ROW, "class").alias("x"), F.explode("rivals").alias("y")).select(
+            F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+        pairs = ends.select(F.col("a")[ROW].alias("a"), F.col("b")[ROW].alias("b"),
+                            F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b")).distinct()
+        for earlier in compared:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        pairs = staged(pairs, "pairs")
+        if not pairs.isEmpty():
+            compared.append(pairs.select("a", "b"))
+            involved = pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct()
+            # the rows involved grow with the corpus, so they are never broadcast
+            texts = staged(docs.select(ROW, "text").join(involved.hint("merge"), ROW, "left_semi"), "texts")
+            links = staged(verify(pairs, texts, least), "links")
+            if not links.isEmpty():
+                joined = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+                rows = staged(rows.join(joined, F.col("class") == F.col("node"), "left").select(
+                    ROW, "n_kmers", "minima", "shares", F.coalesce("component", "class").alias("class")), "rows")
+        members = led.filter(~F.col("leads")).select("sketch", ROW)
+        slots *= 4
 
 
 def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
@@ -192,7 +228,7 @@ def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("best"),
         F.count("*").alias("n")), "distinct_texts")
     distinct = sketches.join(texts.select(F.col("best")[ROW].alias(ROW)), ROW, "left_semi")
-    classes = connected_components(find_links(docs, distinct, least))
+    classes = find_classes(docs, distinct, least)
     texts = texts.join(classes, F.col("best")[ROW] == F.col("node"), "left").withColumn(
         "class", F.coalesce("component", F.col("best")[ROW]))
     best = texts.groupBy("class").agg(F.min("best").alias("class_best"), F.sum("n").alias("class_size"))

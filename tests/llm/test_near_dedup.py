@@ -19,6 +19,30 @@ def test_copies_and_edited_copies_form_one_class(docs):
             assert got[alone][0]["class_id"] == alone and got[alone][0]["kept"]
 
 
+def test_form_letters_without_a_central_text(spark, tmp_path):
+    """Letters that differ in ten filled-in fields have the classes that comparing all pairs gives."""
+    rng = random.Random(11)
+    form = [f"word{i}" for i in range(400)]  # made up for the test
+    letters = []
+    for _ in range(300):
+        words = list(form)
+        for field in range(10):
+            words[20 + 38 * field] = f"value{rng.randrange(40)}"
+        letters.append(" ".join(words))
+    kmers = [labelled_kmers(t) for t in letters]
+    classes = list(range(len(letters)))
+    for j in range(len(letters)):
+        for i in range(j):
+            if classes[i] != classes[j] and aligned_similarity(kmers[i], kmers[j], 0.8):
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    path = str(tmp_path / "letters.parquet")
+    spark.createDataFrame(list(enumerate(letters)), "doc_id long, text string").write.parquet(path)
+    got = {r["doc_id"]: r["class_id"] for r in find_near_copies(spark.read.parquet(path)).collect()}
+    assert got == dict(enumerate(classes))
+    assert len(set(classes)) < 10
+
+
 def longest_common(a, b):
     table = np.zeros((len(a) + 1, len(b) + 1), int)
     for i, x in enumerate(a):
