@@ -17,8 +17,8 @@ from burstscope.llm.hashing import STEP, U, mix, window_hashes, word_hashes
 from burstscope.session import ship_package
 
 SKETCHES = 32
-#: Of 32 two-bit minima, texts of similarity 0.8 share 27 on average and, but for one pair in a million, 18.
-LEAST_SHARED_MINIMA = 18
+#: Of 32 two-bit minima, texts of similarity 0.8 share 27 on average and, but for one pair in 100 million, 14.
+LEAST_SHARED_MINIMA = 14
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=U)) | U(1)
 #: Sketches of texts with more k-mers are made one at a time, to bound memory.
 LONG = 50_000
