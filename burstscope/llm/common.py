@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +24,34 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a number per row in ``ROW``, kept if it is there already.
 
-    File splits and the order inside them are fixed, so two scans of one
-    Parquet table give every row the same number.  Pass a scan or a staged
-    table, not the result of a shuffle.
+    The numbers hold for one scan: another one may split the files otherwise
+    and number the rows anew.  Use ``placed`` to read a table twice.
     """
     return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
+def placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number per row in ``ROW`` that every scan gives again.
+
+    It is made of the row's file and its place in it, so it doesn't depend on
+    how many tasks read the table.  Pass a Parquet table or chosen columns of
+    one; anything else is first written to the shared folder.
+    """
+    if ROW in docs.columns:
+        return docs
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        rows = docs.withColumn("__place", place)
+    except AnalysisException:  # no files behind these rows
+        docs = staged(docs, "documents")
+        rows = docs.withColumn("__place", place)
+    # one row per file
+    files = staged(rows.select(F.col("__place.file").alias("__file")).distinct().withColumn(
+        "__number", F.row_number().over(Window.orderBy("__file"))), "files")
+    return rows.join(files, F.col("__place.file") == F.col("__file")).select(
+        *docs.columns, (F.shiftleft(F.col("__number").cast("long"), 40) + F.col("__place.row")).alias(ROW))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 

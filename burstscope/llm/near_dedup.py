@@ -11,14 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstscope.llm.common import ROW, numbered, read_documents, staged
+from burstscope.llm.common import ROW, placed, read_documents, staged
 from burstscope.llm.components import connected_components
 from burstscope.llm.hashing import STEP, U, mix, window_hashes, word_hashes
 from burstscope.session import ship_package
 
 SKETCHES = 32
-#: Of 32 two-bit minima, texts of similarity 0.8 share 27 on average and, but for one pair in 100 million, 14.
-LEAST_SHARED_MINIMA = 14
+#: Bins of a signature, each with four bits of the smallest k-mer that falls in it.
+BINS = 128
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=U)) | U(1)
 #: Sketches of texts with more k-mers are made one at a time, to bound memory.
 LONG = 50_000
@@ -37,32 +37,42 @@ def labelled_kmers(text: str, k: int = 5) -> np.ndarray:
     return kmers
 
 
-def order_sketches(kmers: np.ndarray, size: int = 4) -> tuple[np.ndarray, int]:
-    """``SKETCHES`` hashes, and two bits of each minimum packed in one number.
+def order_sketches(kmers: np.ndarray, size: int = 4) -> np.ndarray:
+    """``SKETCHES`` hashes of a text.
 
     Each sketch draws its own random order of the k-mers, takes the ``size``
     smallest and hashes them in text order.
     """
     if len(kmers) > LONG:
-        parts = [_sketches(kmers, _ORDERS[i:i + 1], size) for i in range(SKETCHES)]
-        hashes, minima = (np.concatenate(p) for p in zip(*parts))
+        hashes = np.concatenate([_sketches(kmers, _ORDERS[i:i + 1], size) for i in range(SKETCHES)])
     else:
-        hashes, minima = _sketches(kmers, _ORDERS, size)
-    bits = (mix(minima) & U(3)) << (U(2) * np.arange(SKETCHES, dtype=U))
-    return mix(hashes + _ORDERS), int(np.bitwise_or.reduce(bits).view(np.int64))
+        hashes = _sketches(kmers, _ORDERS, size)
+    return mix(hashes + _ORDERS)
 
 
-def _sketches(kmers: np.ndarray, orders: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    ranks = kmers[None, :] * orders[:, None]
-    minima = kmers[np.argmin(ranks, axis=1)]
+def _sketches(kmers: np.ndarray, orders: np.ndarray, size: int) -> np.ndarray:
     if len(kmers) > size:
+        ranks = kmers[None, :] * orders[:, None]
         taken = kmers[np.sort(np.argpartition(ranks, size - 1, axis=1)[:, :size], axis=1)]
     else:
-        taken = np.broadcast_to(kmers, ranks.shape)
+        taken = np.broadcast_to(kmers, (len(orders), len(kmers)))
     total = np.zeros(len(orders), U)
     for column in taken.T:
         total = mix(total + column)
-    return total, minima
+    return total
+
+
+def signature(kmers: np.ndarray) -> np.ndarray:
+    """Four bits for each of ``BINS`` bins, packed in 64-bit numbers.
+
+    The k-mers are dealt over the bins, and a bin keeps a mark from 1 to 15 of
+    its smallest one, or 0 without any.
+    """
+    ranks = np.sort(mix(kmers))
+    bins, first = np.unique(ranks % U(BINS), return_index=True)
+    marks = np.zeros(BINS, U)
+    marks[bins.astype(np.int64)] = ranks[first] // U(BINS) % U(15) + U(1)
+    return np.bitwise_or.reduce(marks.reshape(-1, 16) << (U(4) * np.arange(16, dtype=U)), axis=1)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -90,39 +100,50 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``ROW``, ``doc_id``, ``words`` (a digest, null without words), ``n_kmers``, ``minima``, ``sketches``."""
+    """``ROW``, ``doc_id``, ``words`` (a digest, null without words), ``n_kmers``, ``signature``, ``sketches``."""
     ship_package(docs.sparkSession)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, sizes, minima, sketches = [], [], [], []
+            words, sizes, signatures, sketches = [], [], [], []
             for text in batch["text"]:
                 kmers = labelled_kmers(text.as_py() or "")
                 sizes.append(len(kmers))
                 if not len(kmers):
-                    words.append(None), minima.append(None), sketches.append(None)
+                    words.append(None), signatures.append(None), sketches.append(None)
                     continue
                 places = np.arange(1, len(kmers) + 1, dtype=U) * STEP
                 words.append(b"".join(mix(kmers + places * U(odd)).sum(dtype=U).tobytes() for odd in (1, 3)))
-                hashes, packed = order_sketches(kmers)
-                minima.append(packed), sketches.append(hashes.view(np.int64))
+                signatures.append(signature(kmers).view(np.int64))
+                sketches.append(order_sketches(kmers).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch[ROW], batch["doc_id"], pa.array(words, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(minima, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
-                [ROW, "doc_id", "words", "n_kmers", "minima", "sketches"])
+                 pa.array(signatures, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                [ROW, "doc_id", "words", "n_kmers", "signature", "sketches"])
 
-    docs = numbered(docs).select(ROW, "doc_id", "text")
+    docs = docs.select(ROW, "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sketched, f"{ROW} long, doc_id {kind}, words binary, n_kmers long, minima long, "
-                                     "sketches array<long>")
+    return docs.mapInArrow(sketched, f"{ROW} long, doc_id {kind}, words binary, n_kmers long, "
+                                     "signature array<long>, sketches array<long>")
+
 
+def may_match(n: Column, m: Column, marks: Column, others: Column, least: float) -> Column:
+    """Whether the sizes and signatures of two texts allow the similarity ``least``.
 
-def may_match(n: Column, m: Column, minima: Column, others: Column, least: float) -> Column:
-    """Whether the sizes and the packed minima of two texts allow the similarity ``least``."""
-    differ = minima.bitwiseXOR(others)
-    pairs = differ.bitwiseOR(F.shiftrightunsigned(differ, 1)).bitwiseAND(F.lit(0x5555555555555555))
+    Of the bins that either text fills, texts of that similarity share the mark
+    of so many on average; all but one pair in 100 million share at least
+    5.6 standard deviations less.
+    """
+    def marked(x: Column) -> Column:
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        return x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
+
+    parts = [(marks[i], others[i]) for i in range(BINS // 16)]
+    filled = sum((F.bit_count(marked(a.bitwiseOR(b))) for a, b in parts), F.lit(0))
+    differ = sum((F.bit_count(marked(a.bitwiseXOR(b))) for a, b in parts), F.lit(0))
+    spread = 5.6 * (least * (1 - least)) ** 0.5
     return ((F.least(n, m) >= F.greatest(n, m) * least)
-            & (F.bit_count(pairs) <= SKETCHES - LEAST_SHARED_MINIMA))
+            & (filled - differ >= filled * least - F.sqrt(filled) * spread))
 
 
 @lru_cache(maxsize=32)
@@ -151,7 +172,7 @@ def elect_leaders(members: DataFrame, slots: int) -> DataFrame:
     central row and one of its youngest class.  Classes are named by their
     smallest row, so that one is mostly small and not the class of the first.
     """
-    row = F.struct(ROW, "class", "n_kmers", "minima").alias("row")
+    row = F.struct(ROW, "class", "n_kmers", "signature").alias("row")
     chance = F.xxhash64(F.lit(slots), ROW)
     elected = members.groupBy("sketch", F.pmod(F.xxhash64(ROW), F.lit(slots)).alias("slot")).agg(
         F.max(F.struct("shares", chance, row))["row"].alias("central"),
@@ -178,14 +199,14 @@ def find_classes(docs: DataFrame, sketches: DataFrame, least: float) -> DataFram
     shared = keys.groupBy("sketch").agg(F.count("*").alias("others")).filter("others > 1")
     members = staged(keys.join(shared, "sketch"), "members")
     central = members.groupBy(ROW).agg(F.sum("others").alias("shares"))
-    rows = staged(sketches.select(ROW, "n_kmers", "minima", F.col(ROW).alias("class")).join(central, ROW), "rows")
+    rows = staged(sketches.select(ROW, "n_kmers", "signature", F.col(ROW).alias("class")).join(central, ROW), "rows")
     members = members.select("sketch", ROW)
     compared: list[DataFrame] = []
     slots = 1
     while True:
         placed = members.join(rows, ROW)
         rivals = F.filter("leaders", lambda leader: (leader["class"] != F.col("class")) & may_match(
-            F.col("n_kmers"), leader["n_kmers"], F.col("minima"), leader["minima"], least))
+            F.col("n_kmers"), leader["n_kmers"], F.col("signature"), leader["signature"], least))
         led = staged(placed.join(elect_leaders(placed, slots), "sketch").select(
             "sketch", ROW, "class", F.transform(rivals, lambda r: F.struct(r[ROW], r["class"])).alias("rivals"),
             F.exists("leaders", lambda leader: leader[ROW] == F.col(ROW)).alias("leads")), "led")
@@ -207,7 +228,7 @@ def find_classes(docs: DataFrame, sketches: DataFrame, least: float) -> DataFram
             if not links.isEmpty():
                 joined = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
                 rows = staged(rows.join(joined, F.col("class") == F.col("node"), "left").select(
-                    ROW, "n_kmers", "minima", "shares", F.coalesce("component", "class").alias("class")), "rows")
+                    ROW, "n_kmers", "signature", "shares", F.coalesce("component", "class").alias("class")), "rows")
         members = led.filter(~F.col("leads")).select("sketch", ROW)
         slots *= 4
 
@@ -222,7 +243,7 @@ def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     however many copies there are.  Texts of under five words match only when
     equal; null texts and texts without words are classes of their own.
     """
-    docs = numbered(docs)
+    docs = placed(docs)
     sketches = staged(sketch_documents(docs), "sketches")
     texts = staged(sketches.filter("words is not null").groupBy("words").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("best"),

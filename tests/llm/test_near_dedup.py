@@ -2,8 +2,11 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from burstscope.llm.common import ROW, staged
 from burstscope.llm.components import connected_components
-from burstscope.llm.near_dedup import aligned_similarity, find_near_copies, labelled_kmers
+from burstscope.llm.near_dedup import aligned_similarity, find_near_copies, labelled_kmers, may_match, signature
 
 
 def test_copies_and_edited_copies_form_one_class(docs):
@@ -78,3 +81,37 @@ def test_components_of_chains(spark):
 
 def test_empty_table(no_docs):
     assert find_near_copies(no_docs).collect() == []
+
+
+def test_a_common_passage_makes_no_candidates(spark):
+    """Texts that share half of their words are told apart by their signatures alone."""
+    rng = random.Random(12)
+    passage = " ".join(f"common{i}" for i in range(60))
+    texts = [f"{passage} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(200)]
+    texts += [texts[0].replace("common7 ", "other "), texts[1] + " more"]
+    rows = [(i, len(k), signature(k).view(np.int64).tolist()) for i, k in enumerate(map(labelled_kmers, texts))]
+    table = spark.createDataFrame(rows, "a long, n long, s array<long>")
+    other = table.toDF("b", "m", "t")
+    pairs = table.join(other, F.col("a") < F.col("b")).filter(may_match(F.col("n"), F.col("m"), F.col("s"), F.col("t"), 0.8))
+    found = {(r.a, r.b) for r in pairs.collect()}
+    assert {(0, 200), (1, 201)} <= found and len(found) < 20
+
+
+def test_classes_do_not_depend_on_the_number_of_tasks(spark, docs, monkeypatch):
+    """Another split of the files between two scans changes nothing."""
+    from burstscope.llm import near_dedup
+
+    expected = sorted(map(tuple, find_near_copies(docs).drop(ROW).collect()), key=str)
+    sketch = near_dedup.sketch_documents
+
+    def then_more_slots(table):
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+        sketches = staged(sketch(table), "sketches")
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "64")
+        return sketches
+
+    monkeypatch.setattr(near_dedup, "sketch_documents", then_more_slots)
+    try:
+        assert sorted(map(tuple, find_near_copies(docs).drop(ROW).collect()), key=str) == expected
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
