@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstscope.llm.common import read_documents
@@ -249,10 +249,11 @@ def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     found = find_personal_data(docs, fit_tagger(label_by_patterns(docs)))
     exact = F.filter("spans", lambda s: ~s["learned"])
 
-    def written(spans):
+    def written(spans: Column | str) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(exact, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *(F.size(F.filter(exact, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-                    for kind in KINDS),
-        F.sha2(written(exact), 256).alias("base_sha256"), written("spans").alias("spans"))
+        "doc_id", *map(count, KINDS), F.sha2(written(exact), 256).alias("base_sha256"), written("spans").alias("spans"))

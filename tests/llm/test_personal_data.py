@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -117,6 +118,19 @@ def test_held_out_spans(tagger):
     assert sum(map(len, found)) <= 1.05 * 200
 
 
+def test_digests(spark, tmp_path):
+    rng = random.Random(3)
+    texts = [f"{prose(rng, 5)} {person(rng)}, {person(rng)} é {person(rng)}" for _ in range(60)] + [None, "", "none"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    for row in personal_data.personal_data_job(spark, str(tmp_path)).collect():
+        spans = plain_spans(texts[row.doc_id] or "")
+        written = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        assert [row[f"n_{kind}"] for kind in PLAIN] == [sum(s[0] == kind for s in spans) for kind in PLAIN]
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert set(written.split(",")) <= set(row.spans.split(",")) and (row.spans or not spans)
+
+
 def test_documents(spark, docs, corpus, no_docs, tagger):
     # a card number with a wrong check digit is found by its form alone
     table = spark.createDataFrame([(1, "é ra ne 4111 1111 1111 1112 mi ra.ne@ko.example so"), (2, None), (3, "")],
