@@ -75,9 +75,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_SHIPPED: set[int] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, as ``--py-files`` does.
 
@@ -91,7 +88,7 @@ def ship_package(spark: SparkSession) -> None:
     from pathlib import Path
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if getattr(sc, "_burstscope_shipped", False):
         return
     pkg = Path(__file__).resolve().parent
     folder = Path(tempfile.mkdtemp(prefix="burstscope-pkg-"))
@@ -101,4 +98,4 @@ def ship_package(spark: SparkSession) -> None:
             if path.suffix in (".py", ".sql"):
                 zf.write(path, path.relative_to(pkg.parent))
     sc.addPyFile(str(target))
-    _SHIPPED.add(id(sc))
+    sc._burstscope_shipped = True

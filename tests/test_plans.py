@@ -10,7 +10,7 @@ from burstscope import cli
 from tests.conftest import data_dir
 
 PYTHON_NODES = r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF"
-PYTHON_JOBS = {"annotate_with_model", "kmeans_cost_by_k"}
+PYTHON_JOBS = {"annotate_with_model", "learned_mentions", "kmeans_cost_by_k"}
 LOOKUP_JOBS = ["hourly_tag_counts", "word_counts", "content_tokens", "tweets_hourly_tag_counts",
                "night_trending_words", "topic_top_words", "entity_mentions", "topic_entities"]
 
