@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from burstscope.plans import archive, bursts, entities, lists, posts, series
+from burstscope.plans import accounts, archive, bursts, entities, lists, posts, series, words
 
-MODULES = (archive, posts, series, bursts, entities, lists)
+MODULES = (archive, posts, words, accounts, series, bursts, entities, lists)
 
 
 def jobs() -> dict:
