@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+import json
+import random
 import tempfile
 import time
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +16,10 @@ from pyspark.sql import functions as F
 from burstscope.plans import archive as A
 from burstscope.plans import posts as P
 from burstscope.operators.topics import about_topics
+from burstscope.sources.compressed import lines_of, unpacked
 from burstscope.sources.tables import read_table, read_tweets
 from burstscope.streaming import jobs as S
-from burstscope.streaming.sources import archive_line_stream, tweet_stream
+from burstscope.streaming.sources import TWEET_SCHEMA, archive_file_stream, archive_line_stream, tweet_stream
 from tests.conftest import data_dir
 
 
@@ -173,3 +178,72 @@ def test_burst_alerts(spark):
     final = {(r.series, r.hour_key): r.n for r in
              P.hourly_tag_counts_from_posts(tweets, tags).collect()}
     assert all(r.n <= final[(r.series, r.hour_key)] for r in alerts)
+
+
+def test_lines_of_text_files():
+    text = b"a\r\nb\rc\n\nd\r"
+    packed = gzip.compress(text[:3]) + gzip.compress(text[3:])
+    whole = [("a", None), ("b", None), ("c", None), ("", None), ("d", None)]
+    assert list(lines_of(unpacked(packed, True))) == list(lines_of(unpacked(text, False))) == whole
+    assert list(lines_of(bytes([c]) for c in text)) == whole
+    assert list(lines_of(unpacked(b"", True))) == []
+    cut = list(lines_of(unpacked(gzip.compress(b"line\n" * 100_000)[:-40], True)))
+    assert cut[-1][0] is None and cut[-1][1] and set(cut[:-1]) == {("line", None)}
+    assert [v for v, _ in lines_of(unpacked(packed[1:], True))] == [None]
+
+
+def test_archive_folder_with_damaged_files_and_a_restart(spark, tmp_path, caplog):
+    """Ten made-up files: one breaks off, one can't be read at all, the others are complete."""
+    folder, out, ckpt = (str(tmp_path / p) for p in ("files", "out", "ckpt"))
+
+    def land(i):
+        line = json.dumps({"id": i, "text": "a &lt;b&gt; &amp;lt;", "created_at": "Mon Jun 04 10:00:00 +0000 2029"})
+        packed = gzip.compress(("\ufeff" + line + "\r\n" + "noise\n" + line + "\n").encode() + random.Random(i).randbytes(9000))
+        damaged = {3: packed[:-4000], 7: packed[1:]}.get(i, packed)
+        target = tmp_path / "files" / f"day {i % 2}" / f"part-{i}.json.gz"
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(damaged)
+
+    for numbers in (range(5), range(5, 10)):
+        for i in numbers:
+            land(i)
+        S.ingest_archive_folder_stream(archive_file_stream(spark, folder, files_per_trigger=2), folder, out, ckpt)
+    got = [tuple(r)[:3] + (r.text,) for r in S.ingest_archive_folder_result(spark, out).collect()]
+    assert sorted(got) == sorted((f"day {i % 2}/part-{i}.json", n, i, "a <b> &lt;") for i in range(10) if i != 7 for n in (1, 3))
+    damaged = {r.file for r in S.damaged_files_result(spark, out).collect()}
+    assert damaged == {"day 1/part-3.json", "day 1/part-7.json"}
+    assert all(any(name in m for m in caplog.messages) for name in damaged)
+
+
+def test_final_words_of_windows(spark, tmp_path):
+    """Made-up posts: a window is written once, an hour after its end by the clock of arrival, late posts left out."""
+    landing, out, ckpt = (str(tmp_path / p) for p in ("posts", "out", "ckpt"))
+    lists = spark.createDataFrame([("stop", 1, "the")], "list_name string, line_no long, line string")
+
+    def arrive(*posts):
+        rows = [(i, f"Mon Jun 04 {created} +0000 2029", text, i, "x", "en", datetime(2029, 6, 4, *arrived, tzinfo=timezone.utc))
+                for i, (created, arrived, text) in enumerate(posts)]
+        spark.createDataFrame(rows, TWEET_SCHEMA).write.mode("append").parquet(landing)
+        S.event_time_top_words_stream(tweet_stream(spark, landing, None), lists, out, ckpt, k=2)
+        found = S.event_time_top_words_result(spark, out)
+        return [(r.h, r["rank"], r.word, r.n) for r in found.select(
+            F.date_format("window_start", "HH").alias("h"), "rank", "word", "n").orderBy("window_start", "rank").collect()]
+
+    assert arrive(("08:10:00", (8, 11), "The cup cup"), ("08:20:00", (8, 21), "goal a b"), ("13:00:00", (8, 30), "early")) == []
+    first = [("06", 1, "cup", 2), ("06", 2, "a", 1)]
+    assert arrive(("08:30:00", (10, 1), "goal goal goal"), ("08:30:00", (11, 59), "late for one")) == first
+    # a row without a post moves the clock on
+    assert arrive(("never", (12, 0), None)) == [*first, ("08", 1, "goal", 4), ("08", 2, "cup", 2)]
+    assert arrive(("08:30:00", (12, 1), "cup " * 9)) == [*first, ("08", 1, "goal", 4), ("08", 2, "cup", 2)]
+
+
+def test_interval_of_the_trigger(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / p) for p in ("posts", "out", "ckpt"))
+    spark.createDataFrame([(1, "Mon Jun 04 10:00:00 +0000 2029", "#cup", 1, "x", "en", None)], TWEET_SCHEMA).write.parquet(landing)
+    tags = spark.createDataFrame([("cup", "#cup")], "series string, tag string")
+    query = S.tweets_tag_counts_stream(tweet_stream(spark, landing), tags, out, ckpt, available_now=False, every="9 seconds")
+    try:
+        query.processAllAvailable()
+        assert S.tweets_tag_counts_result(spark, out).count() == 1
+    finally:
+        query.stop()
