@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstscope.llm.common import ROW, placed, read_documents, staged
-from burstscope.llm.components import connected_components
 from burstscope.llm.hashing import STEP, U, mix, window_hashes, word_hashes
+from burstscope.operators.components import connected_components
 from burstscope.session import ship_package
 
 SKETCHES = 32
@@ -127,25 +127,43 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                                      "signature array<long>, sketches array<long>")
 
 
-def may_match(n: Column, m: Column, marks: Column, others: Column, least: float) -> Column:
-    """Whether the sizes and signatures of two texts allow the similarity ``least``.
+def may_match(one: Column, other: Column, least: float) -> Column:
+    """Whether the traits of two texts (``n_kmers``, ``signature``, ``shared``) allow the similarity ``least``.
 
-    Of the bins that either text fills, texts of that similarity share the mark
-    of so many on average; all but one pair in 100 million share at least
-    5.6 standard deviations less.
+    ``shared`` is how many k-mers of the text any other text has, so the two
+    can't have more in common.  Of the bins that either text fills, texts of
+    that similarity share the mark of so many on average; all but one pair in
+    100 million share at least 5.6 standard deviations less.
     """
     def marked(x: Column) -> Column:
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
         return x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
 
-    parts = [(marks[i], others[i]) for i in range(BINS // 16)]
+    parts = [(one["signature"][i], other["signature"][i]) for i in range(BINS // 16)]
     filled = sum((F.bit_count(marked(a.bitwiseOR(b))) for a, b in parts), F.lit(0))
     differ = sum((F.bit_count(marked(a.bitwiseXOR(b))) for a, b in parts), F.lit(0))
     spread = 5.6 * (least * (1 - least)) ** 0.5
+    n, m = one["n_kmers"], other["n_kmers"]
+    common = F.least(one["shared"], other["shared"])
     return ((F.least(n, m) >= F.greatest(n, m) * least)
+            & (one["shared"].isNull() | other["shared"].isNull() | (common * (1 + least) >= (n + m) * least - 1e-6))
             & (filled - differ >= filled * least - F.sqrt(filled) * spread))
 
 
+def own_kmers(texts: DataFrame) -> DataFrame:
+    """``ROW`` and ``own``: the number of k-mers that no other text of ``texts`` has."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch[ROW], batch["text"]):
+                kmers = labelled_kmers(text.as_py())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(kmers), row.as_py())), pa.array(kmers.view(np.int64))], [ROW, "kmer"])
+
+    kmers = texts.select(ROW, "text").mapInArrow(listed, f"{ROW} long, kmer long")
+    once = kmers.groupBy("kmer").agg(F.min(ROW).alias(ROW), F.count("*").alias("n")).filter("n = 1")
+    return once.groupBy(ROW).agg(F.count("*").alias("own"))
+
+
 @lru_cache(maxsize=32)
 def _recent_kmers(text: str) -> np.ndarray:
     return labelled_kmers(text)
@@ -172,11 +190,11 @@ def elect_leaders(members: DataFrame, slots: int) -> DataFrame:
     central row and one of its youngest class.  Classes are named by their
     smallest row, so that one is mostly small and not the class of the first.
     """
-    row = F.struct(ROW, "class", "n_kmers", "signature").alias("row")
+    row = F.struct(ROW, "class", "traits").alias("row")
     chance = F.xxhash64(F.lit(slots), ROW)
     elected = members.groupBy("sketch", F.pmod(F.xxhash64(ROW), F.lit(slots)).alias("slot")).agg(
-        F.max(F.struct("shares", chance, row))["row"].alias("central"),
-        F.max(F.struct("class", chance, row))["row"].alias("young"),
+        F.max_by(row, F.struct("shares", chance)).alias("central"),
+        F.max_by(row, F.struct("class", chance)).alias("young"),
         F.min("class").alias("oldest"))
     return elected.groupBy("sketch").agg(
         F.flatten(F.collect_list(F.array_distinct(F.array("central", "young")))).alias("leaders"),
@@ -184,7 +202,7 @@ def elect_leaders(members: DataFrame, slots: int) -> DataFrame:
     ).filter("oldest < youngest").select("sketch", "leaders")
 
 
-def find_classes(docs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+def find_classes(docs: DataFrame, sketches: DataFrame, least: float, crowd: int = 50) -> DataFrame:
     """``node`` and ``component``: the class of each row of ``sketches`` that shares a sketch with another.
 
     Rows that share a sketch form a bucket.  Its leaders are compared with all
@@ -193,20 +211,28 @@ def find_classes(docs: DataFrame, sketches: DataFrame, least: float) -> DataFram
     any two rows of a bucket end in one class or have been compared.  Edited
     copies of one text differ less from it than from each other, so a central
     leader connects most groups with a few comparisons per row; groups
-    without a central text take more rounds.
+    without a central text take more rounds.  In buckets of more than ``crowd``
+    rows, the k-mers that only one of them has rule out most pairs beforehand.
     """
     keys = sketches.select(ROW, F.explode(F.array_distinct("sketches")).alias("sketch"))
     shared = keys.groupBy("sketch").agg(F.count("*").alias("others")).filter("others > 1")
     members = staged(keys.join(shared, "sketch"), "members")
-    central = members.groupBy(ROW).agg(F.sum("others").alias("shares"))
-    rows = staged(sketches.select(ROW, "n_kmers", "signature", F.col(ROW).alias("class")).join(central, ROW), "rows")
+    central = staged(members.groupBy(ROW).agg(F.sum("others").alias("shares"), F.max("others").alias("most")), "central")
+    # rows grow with the corpus, so they are never broadcast
+    texts = staged(docs.select(ROW, "text").join(central.select(ROW).hint("merge"), ROW, "left_semi"), "texts")
+    crowded = central.filter(F.col("most") > crowd).select(ROW)
+    own = crowded.join(own_kmers(texts.join(crowded.hint("merge"), ROW, "left_semi")), ROW, "left").select(
+        ROW, F.coalesce("own", F.lit(0)).alias("own"))
+    traits = F.struct("n_kmers", "signature", (F.col("n_kmers") - F.col("own")).alias("shared")).alias("traits")
+    rows = staged(sketches.join(central, ROW).join(own, ROW, "left").select(
+        ROW, traits, "shares", F.col(ROW).alias("class")), "rows")
     members = members.select("sketch", ROW)
-    compared: list[DataFrame] = []
+    compared: DataFrame | None = None
     slots = 1
     while True:
         placed = members.join(rows, ROW)
-        rivals = F.filter("leaders", lambda leader: (leader["class"] != F.col("class")) & may_match(
-            F.col("n_kmers"), leader["n_kmers"], F.col("signature"), leader["signature"], least))
+        rivals = F.filter("leaders", lambda leader: (leader["class"] != F.col("class"))
+                          & may_match(F.col("traits"), leader["traits"], least))
         led = staged(placed.join(elect_leaders(placed, slots), "sketch").select(
             "sketch", ROW, "class", F.transform(rivals, lambda r: F.struct(r[ROW], r["class"])).alias("rivals"),
             F.exists("leaders", lambda leader: leader[ROW] == F.col(ROW)).alias("leads")), "led")
@@ -216,19 +242,18 @@ def find_classes(docs: DataFrame, sketches: DataFrame, least: float) -> DataFram
             F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         pairs = ends.select(F.col("a")[ROW].alias("a"), F.col("b")[ROW].alias("b"),
                             F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b")).distinct()
-        for earlier in compared:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        if compared:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = staged(pairs, "pairs")
         if not pairs.isEmpty():
-            compared.append(pairs.select("a", "b"))
+            compared = pairs.select("a", "b").union(compared) if compared else pairs.select("a", "b")
             involved = pairs.select(F.col("a").alias(ROW)).union(pairs.select("b")).distinct()
-            # the rows involved grow with the corpus, so they are never broadcast
-            texts = staged(docs.select(ROW, "text").join(involved.hint("merge"), ROW, "left_semi"), "texts")
-            links = staged(verify(pairs, texts, least), "links")
+            links = staged(verify(pairs, staged(texts.join(involved.hint("merge"), ROW, "left_semi"), "involved"), least),
+                           "links")
             if not links.isEmpty():
                 joined = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
                 rows = staged(rows.join(joined, F.col("class") == F.col("node"), "left").select(
-                    ROW, "n_kmers", "signature", "shares", F.coalesce("component", "class").alias("class")), "rows")
+                    ROW, "traits", "shares", F.coalesce("component", "class").alias("class")), "rows")
         members = led.filter(~F.col("leads")).select("sketch", ROW)
         slots *= 4
 

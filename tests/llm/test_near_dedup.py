@@ -5,7 +5,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from burstscope.llm.common import ROW, staged
-from burstscope.llm.components import connected_components
 from burstscope.llm.near_dedup import aligned_similarity, find_near_copies, labelled_kmers, may_match, signature
 
 
@@ -73,12 +72,6 @@ def test_alignment_matches_full_table():
     assert seen == {True, False}
 
 
-def test_components_of_chains(spark):
-    links = [(i, i + 1) for i in range(0, 30)] + [(100, 50), (50, 70), (200, 201)]
-    got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
-    assert got == {**dict.fromkeys(range(31), 0), 100: 50, 50: 50, 70: 50, 200: 200, 201: 200}
-
-
 def test_empty_table(no_docs):
     assert find_near_copies(no_docs).collect() == []
 
@@ -89,10 +82,10 @@ def test_a_common_passage_makes_no_candidates(spark):
     passage = " ".join(f"common{i}" for i in range(60))
     texts = [f"{passage} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(200)]
     texts += [texts[0].replace("common7 ", "other "), texts[1] + " more"]
-    rows = [(i, len(k), signature(k).view(np.int64).tolist()) for i, k in enumerate(map(labelled_kmers, texts))]
-    table = spark.createDataFrame(rows, "a long, n long, s array<long>")
-    other = table.toDF("b", "m", "t")
-    pairs = table.join(other, F.col("a") < F.col("b")).filter(may_match(F.col("n"), F.col("m"), F.col("s"), F.col("t"), 0.8))
+    rows = [(i, (len(k), signature(k).view(np.int64).tolist(), None)) for i, k in enumerate(map(labelled_kmers, texts))]
+    table = spark.createDataFrame(rows, "a long, s struct<n_kmers: long, signature: array<long>, shared: long>")
+    other = table.toDF("b", "t")
+    pairs = table.join(other, F.col("a") < F.col("b")).filter(may_match(F.col("s"), F.col("t"), 0.8))
     found = {(r.a, r.b) for r in pairs.collect()}
     assert {(0, 200), (1, 201)} <= found and len(found) < 20
 
@@ -115,3 +108,27 @@ def test_classes_do_not_depend_on_the_number_of_tasks(spark, docs, monkeypatch):
         assert sorted(map(tuple, find_near_copies(docs).drop(ROW).collect()), key=str) == expected
     finally:
         spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
+def test_large_groups_of_edited_copies(spark, tmp_path):
+    """Copies with up to six edits have the classes of all pairs, though only some are similar to the text itself."""
+    rng = random.Random(13)
+    base = [f"word{i}" for i in range(150)]  # made up for the test
+    texts = []
+    for _ in range(250):
+        words = list(base)
+        for at in rng.sample(range(5, 145), rng.randint(0, 6)):
+            words[at] = f"new{rng.randrange(rng.choice([5, 10**6]))}"
+        texts.append(" ".join(words))
+    kmers = [labelled_kmers(t) for t in texts]
+    classes = list(range(len(texts)))
+    for j in range(len(texts)):
+        for i in range(j):
+            if classes[i] != classes[j] and aligned_similarity(kmers[i], kmers[j], 0.8):
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    path = str(tmp_path / "copies.parquet")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    got = {r["doc_id"]: r["class_id"] for r in find_near_copies(spark.read.parquet(path)).collect()}
+    assert got == dict(enumerate(classes))
+    assert 10 < len(set(classes)) < 200
