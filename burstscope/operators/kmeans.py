@@ -5,7 +5,7 @@
 clusters renumbered by ascending centre so ids are stable.
 ``kmeans_cost_by_k`` gives, per series, the least k-means cost for each k:
 series are grouped by key with ``applyInPandas`` and each group, one series'
-bins, is solved exactly by dynamic programming over its sorted values.
+distinct counts, is solved exactly by dynamic programming over its sorted values.
 """
 
 from __future__ import annotations
@@ -45,18 +45,18 @@ def kmeans_centers(model: KMeansModel, spark: SparkSession) -> DataFrame:
                                  "cluster int, center double")
 
 
-def _min_costs(values: np.ndarray, max_k: int) -> list[float]:
-    """Least within-cluster squared error for k = 1..max_k of sorted values."""
-    x = np.sort(values.astype(float))
+def _min_costs(values: np.ndarray, max_k: int, times: np.ndarray | None = None) -> list[float]:
+    """Least within-cluster squared error for k = 1..max_k of values that occur once or so many ``times``."""
+    order = np.argsort(values)
+    times = np.ones(len(values)) if times is None else times
+    x, c = values[order].astype(float), times[order].astype(float)
     x -= x[0]  # squares of high counts lose no digits
     m = len(x)
-    s1 = np.concatenate([[0.0], np.cumsum(x)])
-    s2 = np.concatenate([[0.0], np.cumsum(x * x)])
+    s0, s1, s2 = (np.concatenate([[0.0], np.cumsum(c * x ** power)]) for power in range(3))
 
     def seg(i, j):  # cost of x[i:j], j > i, vectorised over i
-        cnt = j - i
         tot = s1[j] - s1[i]
-        return (s2[j] - s2[i]) - tot * tot / cnt
+        return (s2[j] - s2[i]) - tot * tot / (s0[j] - s0[i])
 
     best = np.full(m + 1, np.inf)
     best[1:] = [seg(0, j) for j in range(1, m + 1)]
@@ -76,14 +76,16 @@ def kmeans_cost_by_k(bins: DataFrame, key: str = "series", value: str = "n",
                      max_k: int = 5) -> DataFrame:
     """Per series and k in 1..max_k: the least k-means cost of its bins.
 
-    ``k`` larger than the number of distinct values gives cost 0.  Each
-    group is one series' bins, bounded by the hours it spans.
+    ``k`` larger than the number of distinct values gives cost 0.  Equal values
+    are counted first, so a group holds the distinct counts of a series and not
+    its hours.
     """
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        costs = _min_costs(pdf[value].to_numpy(), max_k)
+        costs = _min_costs(pdf[value].to_numpy(), max_k, pdf["times"].to_numpy())
         return pd.DataFrame({key: pdf[key].iloc[0], "k": list(range(1, max_k + 1)),
-                             "bins": len(pdf), "cost": costs})
+                             "bins": pdf["times"].sum(), "cost": costs})
 
     schema = f"{key} string, k int, bins long, cost double"
     ship_package(bins.sparkSession)
-    return bins.select(key, value).groupBy(key).applyInPandas(solve, schema)
+    counted = bins.groupBy(key, value).agg(F.count(F.lit(1)).alias("times"))
+    return counted.groupBy(key).applyInPandas(solve, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from burstscope.functions.text import strip_line, unescape_entities
 from burstscope.functions.time import parse_wire_time
+from burstscope.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -140,9 +141,10 @@ def number_lines(lines: DataFrame, file_order: DataFrame | None = None,
         keep = ["file"] if order_col == "file" else ["file", order_col]
         stats = stats.join(file_order.select(*keep).distinct(), "file")
     before = Window.orderBy(order_col, "file").rowsBetween(Window.unboundedPreceding, -1)
-    stats = (stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-             .withColumn("_dense", (F.col("_lo") == 1) & (F.col("_hi") == F.col("_n")))
-             .select("file", "_offset", "_dense"))
+    # One row per file, counted once for the check below and for the numbers.
+    stats = cut_lineage(stats.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+                        .withColumn("_dense", (F.col("_lo") == 1) & (F.col("_hi") == F.col("_n")))
+                        .select("file", "_offset", "_dense"))
     joined = lines.join(stats, "file")
     if stats.where(~F.col("_dense")).limit(1).count() == 0:
         out = joined.withColumn("ordinal", F.col("_offset") + F.col("line_no"))
