@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,32 +25,31 @@ def authored_texts(lines: DataFrame) -> DataFrame:
 
 
 def repost_influence(reposts: DataFrame, accounts: DataFrame, passed_on: float = 0.85,
-                     precision: float = 1e-8) -> DataFrame:
+                     precision: float = 1e-8, steps: int = 8) -> DataFrame:
     """``account`` and ``influence``, which accounts pass on to those they repost and which sums to 1.
 
     ``reposts`` has ``giver``, ``taker`` and ``n``.  Each account starts with the
-    same amount and hands ``passed_on`` of all it receives to the accounts it
-    reposts.  What accounts without reposts would give to everybody only scales
-    all results alike, so it is left to the final division.  Each step follows
-    the amounts one repost further, until less than ``precision`` of an even
-    share per account is under way.  Without accounts that repost each other
-    that is soon; among those the amounts shrink by ``passed_on`` per step.
+    same amount and hands ``passed_on`` of all it has to the accounts it reposts.
+    What accounts without reposts would give to everybody only scales all
+    results alike, so it is left to the final division.  The amounts follow the
+    reposts ``steps`` at a time, until they grow by less than ``precision`` per
+    account.
     """
-    given = F.sum("n").alias("all")
-    shares = cut_lineage(reposts.join(reposts.groupBy("giver").agg(given), "giver").select(
+    given = reposts.groupBy("giver").agg(F.sum("n").alias("all"))
+    shares = cut_lineage(reposts.join(given, "giver").select(
         "giver", "taker", (F.lit(passed_on) * F.col("n") / F.col("all")).alias("share")))
-    received = [cut_lineage(accounts.select("account", F.lit(1.0).alias("amount")))]
-    least = precision * received[0].count()
+    amounts = start = cut_lineage(accounts.select("account", F.lit(1.0).alias("amount")))
+    before = n_accounts = start.count()
     while True:
-        step = cut_lineage(received[-1].join(shares, F.col("account") == F.col("giver"))
-                           .groupBy(F.col("taker").alias("account"))
-                           .agg(F.sum(F.col("amount") * F.col("share")).alias("amount")))
-        under_way = step.agg(F.sum("amount")).first()[0] or 0.0
-        received.append(step)
-        if under_way <= least:
-            break
-    totals = reduce(DataFrame.unionByName, received).groupBy("account").agg(F.sum("amount").alias("amount"))
-    return totals.select("account", (F.col("amount") / totals.agg(F.sum("amount")).scalar()).alias("influence"))
+        for _ in range(steps):
+            handed = amounts.join(shares, F.col("account") == F.col("giver")).select(
+                "taker", F.col("amount") * F.col("share"))
+            amounts = start.union(handed).groupBy("account").agg(F.sum("amount").alias("amount"))
+        amounts = cut_lineage(amounts)
+        total = amounts.agg(F.coalesce(F.sum("amount"), F.lit(0.0))).first()[0]
+        if total - before <= precision * n_accounts:
+            return amounts.select("account", (F.col("amount") / total).alias("influence"))
+        before = total
 
 
 def account_influence(lines: DataFrame) -> DataFrame:
