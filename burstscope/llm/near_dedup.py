@@ -19,6 +19,8 @@ from burstscope.session import ship_package
 SKETCHES = 32
 #: Bins of a signature, each with four bits of the smallest k-mer that falls in it.
 BINS = 128
+#: Bits of a parity, each telling whether an odd number of k-mers falls on it.
+BITS = 1024
 _ORDERS = mix(np.arange(1, SKETCHES + 1, dtype=U)) | U(1)
 #: Sketches of texts with more k-mers are made one at a time, to bound memory.
 LONG = 50_000
@@ -75,6 +77,16 @@ def signature(kmers: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(marks.reshape(-1, 16) << (U(4) * np.arange(16, dtype=U)), axis=1)
 
 
+def parity(kmers: np.ndarray) -> np.ndarray:
+    """``BITS`` bits, packed in 64-bit numbers; each k-mer turns one of them over.
+
+    Two texts' parities differ in at most as many bits as there are k-mers
+    that only one of them has.
+    """
+    odd = np.bincount((mix(kmers) % U(BITS)).astype(np.int64), minlength=BITS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(U)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """K-mers that an alignment of both texts matches, divided by all k-mers; 0 if under ``least``.
 
@@ -100,40 +112,41 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``ROW``, ``doc_id``, ``words`` (a digest, null without words), ``n_kmers``, ``signature``, ``sketches``."""
+    """``ROW``, ``doc_id``, ``words`` (a digest, null without words), ``n_kmers``, ``signature``, ``parity``, ``sketches``."""
     ship_package(docs.sparkSession)
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, sizes, signatures, sketches = [], [], [], []
+            words, sizes, signatures, parities, sketches = [], [], [], [], []
             for text in batch["text"]:
                 kmers = labelled_kmers(text.as_py() or "")
                 sizes.append(len(kmers))
                 if not len(kmers):
-                    words.append(None), signatures.append(None), sketches.append(None)
+                    words.append(None), signatures.append(None), parities.append(None), sketches.append(None)
                     continue
                 places = np.arange(1, len(kmers) + 1, dtype=U) * STEP
                 words.append(b"".join(mix(kmers + places * U(odd)).sum(dtype=U).tobytes() for odd in (1, 3)))
                 signatures.append(signature(kmers).view(np.int64))
+                parities.append(parity(kmers).view(np.int64))
                 sketches.append(order_sketches(kmers).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch[ROW], batch["doc_id"], pa.array(words, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(signatures, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                [ROW, "doc_id", "words", "n_kmers", "signature", "sketches"])
+                 *(pa.array(x, pa.list_(pa.int64())) for x in (signatures, parities, sketches))],
+                [ROW, "doc_id", "words", "n_kmers", "signature", "parity", "sketches"])
 
     docs = docs.select(ROW, "doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(sketched, f"{ROW} long, doc_id {kind}, words binary, n_kmers long, "
-                                     "signature array<long>, sketches array<long>")
+                                     "signature array<long>, parity array<long>, sketches array<long>")
 
 
 def may_match(one: Column, other: Column, least: float) -> Column:
-    """Whether the traits of two texts (``n_kmers``, ``signature``, ``shared``) allow the similarity ``least``.
+    """Whether the traits of two texts (``n_kmers``, ``signature``, ``parity``) allow the similarity ``least``.
 
-    ``shared`` is how many k-mers of the text any other text has, so the two
-    can't have more in common.  Of the bins that either text fills, texts of
-    that similarity share the mark of so many on average; all but one pair in
-    100 million share at least 5.6 standard deviations less.
+    Sizes and parities (where both have one) only rule out pairs that are
+    surely less similar.  Of the bins that either text fills, texts of that
+    similarity share the mark of so many on average; all but one pair in 100
+    million share at least 5.6 standard deviations less.
     """
     def marked(x: Column) -> Column:
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
@@ -144,26 +157,12 @@ def may_match(one: Column, other: Column, least: float) -> Column:
     differ = sum((F.bit_count(marked(a.bitwiseXOR(b))) for a, b in parts), F.lit(0))
     spread = 5.6 * (least * (1 - least)) ** 0.5
     n, m = one["n_kmers"], other["n_kmers"]
-    common = F.least(one["shared"], other["shared"])
+    turned = sum((F.bit_count(one["parity"][i].bitwiseXOR(other["parity"][i])) for i in range(BITS // 64)), F.lit(0))
     return ((F.least(n, m) >= F.greatest(n, m) * least)
-            & (one["shared"].isNull() | other["shared"].isNull() | (common * (1 + least) >= (n + m) * least - 1e-6))
+            & F.coalesce(turned * (1 + least) <= (n + m) * (1 - least) + 1e-6, F.lit(True))
             & (filled - differ >= filled * least - F.sqrt(filled) * spread))
 
 
-def own_kmers(texts: DataFrame) -> DataFrame:
-    """``ROW`` and ``own``: the number of k-mers that no other text of ``texts`` has."""
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text in zip(batch[ROW], batch["text"]):
-                kmers = labelled_kmers(text.as_py())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(kmers), row.as_py())), pa.array(kmers.view(np.int64))], [ROW, "kmer"])
-
-    kmers = texts.select(ROW, "text").mapInArrow(listed, f"{ROW} long, kmer long")
-    once = kmers.groupBy("kmer").agg(F.min(ROW).alias(ROW), F.count("*").alias("n")).filter("n = 1")
-    return once.groupBy(ROW).agg(F.count("*").alias("own"))
-
-
 @lru_cache(maxsize=32)
 def _recent_kmers(text: str) -> np.ndarray:
     return labelled_kmers(text)
@@ -212,7 +211,7 @@ def find_classes(docs: DataFrame, sketches: DataFrame, least: float, crowd: int
     copies of one text differ less from it than from each other, so a central
     leader connects most groups with a few comparisons per row; groups
     without a central text take more rounds.  In buckets of more than ``crowd``
-    rows, the k-mers that only one of them has rule out most pairs beforehand.
+    rows, parities rule out most pairs beforehand.
     """
     keys = sketches.select(ROW, F.explode(F.array_distinct("sketches")).alias("sketch"))
     shared = keys.groupBy("sketch").agg(F.count("*").alias("others")).filter("others > 1")
@@ -220,12 +219,9 @@ def find_classes(docs: DataFrame, sketches: DataFrame, least: float, crowd: int
     central = staged(members.groupBy(ROW).agg(F.sum("others").alias("shares"), F.max("others").alias("most")), "central")
     # rows grow with the corpus, so they are never broadcast
     texts = staged(docs.select(ROW, "text").join(central.select(ROW).hint("merge"), ROW, "left_semi"), "texts")
-    crowded = central.filter(F.col("most") > crowd).select(ROW)
-    own = crowded.join(own_kmers(texts.join(crowded.hint("merge"), ROW, "left_semi")), ROW, "left").select(
-        ROW, F.coalesce("own", F.lit(0)).alias("own"))
-    traits = F.struct("n_kmers", "signature", (F.col("n_kmers") - F.col("own")).alias("shared")).alias("traits")
-    rows = staged(sketches.join(central, ROW).join(own, ROW, "left").select(
-        ROW, traits, "shares", F.col(ROW).alias("class")), "rows")
+    traits = F.struct("n_kmers", "signature", F.when(F.col("most") > crowd, F.col("parity")).alias("parity"))
+    rows = staged(sketches.join(central, ROW).select(
+        ROW, traits.alias("traits"), "shares", F.col(ROW).alias("class")), "rows")
     members = members.select("sketch", ROW)
     compared: DataFrame | None = None
     slots = 1
@@ -255,7 +251,7 @@ def find_classes(docs: DataFrame, sketches: DataFrame, least: float, crowd: int
                 rows = staged(rows.join(joined, F.col("class") == F.col("node"), "left").select(
                     ROW, "traits", "shares", F.coalesce("component", "class").alias("class")), "rows")
         members = led.filter(~F.col("leads")).select("sketch", ROW)
-        slots *= 4
+        slots *= 16
 
 
 def find_near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from burstscope.llm.common import ROW, staged
-from burstscope.llm.near_dedup import aligned_similarity, find_near_copies, labelled_kmers, may_match, signature
+from burstscope.llm.near_dedup import aligned_similarity, find_near_copies, labelled_kmers, may_match, parity, signature
 
 
 def test_copies_and_edited_copies_form_one_class(docs):
@@ -76,6 +76,23 @@ def test_empty_table(no_docs):
     assert find_near_copies(no_docs).collect() == []
 
 
+def test_parities_never_differ_in_more_bits_than_kmers():
+    rng = random.Random(14)
+    exact = 0
+    for size in (1, 5, 40, 300, 5000):
+        a = [f"w{rng.randrange(size)}" for _ in range(size)]
+        for edits in (0, 1, 3, size // 10, size):
+            b = list(a)
+            for at in rng.sample(range(size), min(edits, size)):
+                b[at] = "new"
+            x, y = labelled_kmers(" ".join(a)), labelled_kmers(" ".join(b))
+            bits = int(np.bitwise_count(parity(x) ^ parity(y)).sum())
+            alone = len(np.setxor1d(x, y))
+            assert bits <= alone and (alone - bits) % 2 == 0
+            exact += 0 < bits == alone
+    assert exact > 3
+
+
 def test_a_common_passage_makes_no_candidates(spark):
     """Texts that share half of their words are told apart by their signatures alone."""
     rng = random.Random(12)
@@ -83,7 +100,7 @@ def test_a_common_passage_makes_no_candidates(spark):
     texts = [f"{passage} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(200)]
     texts += [texts[0].replace("common7 ", "other "), texts[1] + " more"]
     rows = [(i, (len(k), signature(k).view(np.int64).tolist(), None)) for i, k in enumerate(map(labelled_kmers, texts))]
-    table = spark.createDataFrame(rows, "a long, s struct<n_kmers: long, signature: array<long>, shared: long>")
+    table = spark.createDataFrame(rows, "a long, s struct<n_kmers: long, signature: array<long>, parity: array<long>>")
     other = table.toDF("b", "t")
     pairs = table.join(other, F.col("a") < F.col("b")).filter(may_match(F.col("s"), F.col("t"), 0.8))
     found = {(r.a, r.b) for r in pairs.collect()}
