@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from burstscope.llm.common import ROW, numbered, read_documents, running_total, staged
 
-BLOCKS = 1024
+#: Rows that one task sorts at most, about.
+BLOCK_ROWS = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, max_passes: int) -> DataFrame:
@@ -65,6 +66,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3.0, 1.0, 2.0), bud
         "sizes")
     targets = staged(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                                     weights, budget, max_passes), "targets")
+    blocks = max(1024, sized.count() // BLOCK_ROWS)
     sizes = sized.join(targets.withColumnRenamed("source", "its_source"),
                        F.col("source").eqNullSafe(F.col("its_source")), "left").drop("its_source")
 
@@ -73,7 +75,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3.0, 1.0, 2.0), bud
     queued = (sizes.filter("size > 0").select(ROW, queue, "size", "source_size", "target",
                                               F.explode(F.array(*map(F.lit, range(max_passes)))).alias("pass"))
               .withColumn("draw", F.shiftrightunsigned(F.xxhash64(ROW, "pass", F.lit(seed)), 1)))
-    queued = running_total(queued, ["queue", "pass"], F.floor(F.col("draw") / (2 ** 63 // BLOCKS)),
+    queued = running_total(queued, ["queue", "pass"], F.floor(F.col("draw") / (2 ** 63 // blocks)),
                            ["draw", ROW], F.col("size"), "served")
     start = F.col("pass") * F.col("source_size") + F.col("served")
     served = staged(queued.withColumn("start", start)
@@ -81,11 +83,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3.0, 1.0, 2.0), bud
                     .filter("words > 0")
                     .select(ROW, "pass", "words",
                             ((F.col("start") + F.col("words")) / F.col("target")).alias("finish")), "served")
-    total = targets.agg(F.sum(F.round("target").cast("long")).alias("total"))
+    total = targets.agg(F.sum(F.round("target").cast("long"))).scalar()
     mix = running_total(served.withColumn("all", F.lit(0)), ["all"],
-                        F.floor(F.col("finish") * BLOCKS), ["finish", ROW, "pass"], F.col("words"), "position")
-    # one row with the budget joins the mix
-    mix = mix.join(F.broadcast(total)).filter("position < total").select(
+                        F.floor(F.col("finish") * blocks), ["finish", ROW, "pass"], F.col("words"), "position")
+    mix = mix.withColumn("total", total).filter("position < total").select(
         ROW, "pass", F.least("words", F.col("total") - F.col("position")).alias("words"), "position")
     return mix, sizes
 
