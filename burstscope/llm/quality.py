@@ -74,13 +74,12 @@ def host_failure_rates(documents: DataFrame) -> DataFrame:
     # Spread of the rates = spread of the prior + sampling noise.
     noise = F.col("mean") * (1 - F.col("mean"))
     own = F.greatest(F.col("spread") - noise * F.col("inverse_docs"), noise / 1000)
-    prior = prior.select("mean", F.when(noise > 0, F.greatest(noise / own - 1, F.lit(1.0)))
-                         .otherwise(F.lit(1.0)).alias("weight"))
-    # one row joins every source
-    return hosts.join(F.broadcast(prior)).select(
+    weight = F.when(noise > 0, F.greatest(noise / own - 1, F.lit(1.0))).otherwise(F.lit(1.0))
+    prior = prior.select(F.struct("mean", weight.alias("weight"))).scalar()
+    return hosts.withColumn("prior", prior).select(
         "source", "n_docs", "n_failed",
-        ((F.col("n_failed") + F.col("mean") * F.col("weight"))
-         / (F.col("n_docs") + F.col("weight"))).alias("failure_rate"))
+        ((F.col("n_failed") + F.col("prior.mean") * F.col("prior.weight"))
+         / (F.col("n_docs") + F.col("prior.weight"))).alias("failure_rate"))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 20, max_repeat_pct: int = 30,
