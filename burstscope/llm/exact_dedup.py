@@ -131,7 +131,8 @@ def find_copies(docs: DataFrame, n_batches: int = 2, keys_per_filter: int = 16_3
         texts = texts.join(again, list(GROUP), "left").select(
             *GROUP, F.least("best", "best_again").alias("best"),
             (F.col("n") + F.coalesce("n_again", F.lit(0))).alias("n"))
-    return digests.join(texts, list(GROUP)).select(
+    # Both sides of this join are then read from tables, so Spark can split a large group of copies.
+    return digests.join(staged(texts, "texts"), list(GROUP)).select(
         ROW, "doc_id", F.col("best.doc_id").alias("keep_id"), F.col("n").alias("group_size"),
         (F.col(ROW) == F.col("best")[ROW]).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
