@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from burstscope.llm.common import ROW, SPACES, numbered, read_documents
+from burstscope.llm.common import ROW, SPACES, numbered, read_documents, staged
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -39,7 +39,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     common = (lines.groupBy("hash", "crc")
               .agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
               .filter(F.col("n") >= min_docs).drop("n"))
-    dropped = (lines.join(common, ["hash", "crc"])
+    # Read from a table, common lines are broadcast if few; else Spark can split the rows of a hot one.
+    dropped = (lines.join(staged(common, "common-lines"), ["hash", "crc"])
                .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
                .groupBy(ROW).agg(F.sort_array(F.collect_list("pos")).alias("drop")))
     # One '1' per dropped position and '0's between them, read next to the lines.
