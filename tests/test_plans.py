@@ -37,3 +37,8 @@ def test_lookup_joins_are_broadcast(spark, name):
 def test_top_k_limits_before_the_shuffle(spark):
     plan = plan_of(spark, "top_words_per_day")
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", ["burst_posts"])
+def test_no_group_needs_its_rows_sorted(spark, name):
+    assert "SortAggregate" not in plan_of(spark, name)
