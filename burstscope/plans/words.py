@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from burstscope.functions.text import flatten_newlines
 from burstscope.functions.time import hour_index, hour_key_from_index
 from burstscope.operators.ranking import top_k
 from burstscope.operators.tokens import explode_tokens, remove_words
@@ -14,6 +17,7 @@ from burstscope.sources.tables import read_table, read_tweets
 from burstscope.sources.word_lists import stop_words
 
 DAY_HOURS = 24
+POSTS_PER_TASK = 100_000
 
 
 def emerging_words(tweets: DataFrame, k: int = 10, hours_before: int = DAY_HOURS) -> DataFrame:
@@ -23,13 +27,17 @@ def emerging_words(tweets: DataFrame, k: int = 10, hours_before: int = DAY_HOURS
     word.  ``score`` is the G statistic of the two shares: how unlikely the rise
     is if nothing has changed.
     """
-    words = F.array_distinct(F.split(F.lower(F.translate("text", "\n", " ")), " ", -1))
-    posts = timed_posts(tweets).select(hour_index("created_ts").alias("hour_idx"), "user_id", words.alias("_words"))
+    posts = timed_posts(tweets).select(hour_index("created_ts").alias("hour_idx"), "user_id", "text")
     before = Window.orderBy("hour_idx").rangeBetween(-hours_before, -1)
     # one row per hour
     active = (posts.select("hour_idx", "user_id").distinct().groupBy("hour_idx").agg(F.count("user_id").alias("c"))
               .withColumn("d", F.sum("c").over(before)))
-    used = (posts.select("hour_idx", "user_id", F.explode("_words").alias("word")).where("word <> ''").distinct()
+    # An author's posts of an hour meet in one task, so their words needn't be shuffled to be told apart,
+    # and no task holds the words of more than about POSTS_PER_TASK posts.
+    tasks = max(posts.sparkSession.sparkContext.defaultParallelism, math.ceil(tweets.count() / POSTS_PER_TASK))
+    words = F.array_distinct(F.split(F.lower(flatten_newlines("text")), " ", -1))
+    used = (posts.repartition(tasks, "hour_idx", "user_id")
+            .select("hour_idx", "user_id", F.explode(words).alias("word")).where("word <> ''").distinct()
             .groupBy("word", "hour_idx").agg(F.count("user_id").alias("a")))
     own = Window.partitionBy("word").orderBy("hour_idx").rangeBetween(-hours_before, -1)
     rows = (used.withColumn("b", F.coalesce(F.sum("a").over(own), F.lit(0)))

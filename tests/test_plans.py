@@ -42,3 +42,9 @@ def test_top_k_limits_before_the_shuffle(spark):
 @pytest.mark.parametrize("name", ["burst_posts"])
 def test_no_group_needs_its_rows_sorted(spark, name):
     assert "SortAggregate" not in plan_of(spark, name)
+
+
+def test_words_of_an_hour_are_told_apart_where_their_posts_are(spark):
+    plan = plan_of(spark, "emerging_words")
+    assert "hashpartitioning(hour_idx" in plan
+    assert not re.search(r"hashpartitioning\(hour_idx#\w+, user_id#\w+, word", plan)
