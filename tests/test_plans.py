@@ -39,7 +39,7 @@ def test_top_k_limits_before_the_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
-@pytest.mark.parametrize("name", ["burst_posts", "words_with_first_hour"])
+@pytest.mark.parametrize("name", ["burst_posts", "topic_top_words", "topic_top_words_overall", "words_with_first_hour"])
 def test_no_group_needs_its_rows_sorted(spark, name):
     assert "SortAggregate" not in plan_of(spark, name)
 
