@@ -101,6 +101,17 @@ def test_ingest_and_entities(spark, archive):
     assert rows(got) == rows(A.topic_entities(lines, topics, gaz).select(*got.columns))
 
 
+def test_one_archive_file_is_decoded_by_several_tasks(spark, archive):
+    _, lines, files = archive
+    root = tempfile.mkdtemp(prefix="stream-")
+    stage_files(spark, lines, f"{root}/landing", files[:1])
+    S.ingest_posts_stream(archive_line_stream(spark, f"{root}/landing"), f"{root}/posts", f"{root}/rejects", f"{root}/c")
+    got = spark.read.parquet(f"{root}/posts")
+    assert len(got.inputFiles()) > 1
+    want = A.decode_posts(lines.where(F.col("file") == files[0]))
+    assert rows(got.drop("epoch")) == rows(want.select(*got.drop("epoch").columns))
+
+
 def test_tweet_streams(spark):
     base = data_dir("sf0.01")
     tweets = read_tweets(spark, base)
